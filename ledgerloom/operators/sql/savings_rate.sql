@@ -8,7 +8,7 @@ q AS (
 r AS (
   SELECT user_id, start_date, savings,
          CASE WHEN income_amount > 0 THEN
-           (num // den) + CASE WHEN 2 * abs(num % den) >= den THEN sign(num) ELSE 0 END
+           sign(num) * (abs(num) // den + CASE WHEN 2 * (abs(num) % den) >= den THEN 1 ELSE 0 END)
          ELSE 0 END AS rate_e4
   FROM q)
 SELECT user_id, start_date,

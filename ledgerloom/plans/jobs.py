@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators import ledger
+from ledgerloom.operators import budgets, ledger, payroll
 from ledgerloom.sources.tables import Tables
 
 # Default parameters of the reporting jobs: the ledger snapshot ends on
@@ -69,3 +70,71 @@ def activity_feed(spark: SparkSession, tables_dir: str, now=NOW, n: int = 50) ->
 def running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ledger.running_balance(t.ledger_entries)
+
+
+def budget_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return budgets.budget_vs_actual(t.budgets, t.categories, t.ledger_entries)
+
+
+def budget_alerts(spark: SparkSession, tables_dir: str, near_ratio: str = "0.8") -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return budgets.budget_alerts(budgets.budget_vs_actual(t.budgets, t.categories, t.ledger_entries),
+                                 near_ratio)
+
+
+def list_categories(spark: SparkSession, tables_dir: str, type_filter: str | None = None) -> DataFrame:
+    return budgets.list_categories(Tables(spark, tables_dir).categories, type_filter)
+
+
+def category_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return budgets.category_choices(t.users, t.categories, t.category_templates)
+
+
+def list_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return budgets.list_jobs(Tables(spark, tables_dir).jobs)
+
+
+def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles of every account id that appears on the request feed."""
+    t = Tables(spark, tables_dir)
+    return budgets.user_profiles(t.users, t.api_requests.select(F.col("user_id").alias("uid")))
+
+
+def shift_earnings(spark: SparkSession, tables_dir: str, month: str = MONTH) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return payroll.shift_earnings(t.shifts, t.jobs, month)
+
+
+def payout_estimate(spark: SparkSession, tables_dir: str, month: str = MONTH) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return payroll.payout_estimate(t.users, t.shifts, t.jobs, month)
+
+
+def work_stats(spark: SparkSession, tables_dir: str, month: str = MONTH, as_of=AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return payroll.work_stats(t.users, t.shifts, t.jobs, month, as_of)
+
+
+def open_shifts(spark: SparkSession, tables_dir: str, month: str = MONTH) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return payroll.open_shifts(t.shifts, t.jobs, month)
+
+
+def latest_shifts(spark: SparkSession, tables_dir: str, month: str = MONTH) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return payroll.latest_shifts(t.jobs, t.shifts, month)
+
+
+def salary_entries(spark: SparkSession, tables_dir: str, month: str = MONTH, as_of=AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return payroll.salary_entries(payroll.payout_estimate(t.users, t.shifts, t.jobs, month), month, as_of)
+
+
+def stale_open_shifts(spark: SparkSession, tables_dir: str, as_of=AS_OF, stale_days: int = 2) -> DataFrame:
+    return payroll.stale_open_shifts(Tables(spark, tables_dir).shifts, as_of, stale_days)
+
+
+def overlapping_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payroll.overlapping_shifts(Tables(spark, tables_dir).shifts)
