@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import budgets, ledger, payroll
+from ledgerloom.operators import budgets, ledger, payroll, quality, warehouse
+from ledgerloom.sources.store import RunOutput
+from ledgerloom.sources.schemas import APP_TABLES
 from ledgerloom.sources.tables import Tables
 
 # Default parameters of the reporting jobs: the ledger snapshot ends on
@@ -58,8 +60,13 @@ def savings_rate(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame
 
 
 def dashboard_summary(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Builds the per-user dashboard records, publishes them as one JSON
+    document per user (null fields kept) and returns the published rows."""
     t = Tables(spark, tables_dir)
-    return ledger.dashboard_summary(t.users, t.ledger_entries, t.categories, as_of)
+    out = RunOutput(spark, "dashboard_summary")
+    records = out.write("records", ledger.dashboard_summary(t.users, t.ledger_entries, t.categories, as_of))
+    out.write_json("json", records)
+    return records
 
 
 def activity_feed(spark: SparkSession, tables_dir: str, now=NOW, n: int = 50) -> DataFrame:
@@ -138,3 +145,111 @@ def stale_open_shifts(spark: SparkSession, tables_dir: str, as_of=AS_OF, stale_d
 
 def overlapping_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payroll.overlapping_shifts(Tables(spark, tables_dir).shifts)
+
+
+def _silver(spark: SparkSession, name: str, pair) -> DataFrame:
+    """Publish a silver table and its quarantine; return the published table."""
+    good, bad = pair
+    out = RunOutput(spark, name)
+    out.write("quarantine", bad)
+    return out.write("silver", good)
+
+
+def silver_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _silver(spark, "silver_ledger", warehouse.silver_ledger(t.ledger_entries, t.categories))
+
+
+def silver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _silver(spark, "silver_shifts", warehouse.silver_shifts(t.shifts, t.jobs))
+
+
+def silver_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _silver(spark, "silver_budgets", warehouse.silver_budgets(t.budgets))
+
+
+def row_count_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the three silver jobs and check that every input row was either
+    kept or quarantined."""
+    t = Tables(spark, tables_dir)
+    rows = []
+    for job, raw, pair in (
+            ("silver_ledger", t.ledger_entries, warehouse.silver_ledger(t.ledger_entries, t.categories)),
+            ("silver_shifts", t.shifts, warehouse.silver_shifts(t.shifts, t.jobs)),
+            ("silver_budgets", t.budgets, warehouse.silver_budgets(t.budgets))):
+        out = RunOutput(spark, job)
+        kept = out.write("silver", pair[0]).count()
+        quarantined = out.write("quarantine", pair[1]).count()
+        rows.append((job, raw.count(), kept, quarantined))
+    return (spark.createDataFrame(rows, "job string, rows_in bigint, rows_out bigint, rows_quarantined bigint")
+            .withColumn("balanced", F.col("rows_in") == F.col("rows_out") + F.col("rows_quarantined")))
+
+
+def fct_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return warehouse.fct_transactions(t.ledger_entries, t.categories)
+
+
+def dim_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return warehouse.dim_categories(t.categories, t.category_templates, t.ledger_entries)
+
+
+def category_merge_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.category_merge_map(Tables(spark, tables_dir).categories)
+
+
+def mart_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return warehouse.mart_monthly_spend(t.ledger_entries, t.categories)
+
+
+def mart_cashflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.mart_cashflow(Tables(spark, tables_dir).ledger_entries)
+
+
+def mart_pay_cycle(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return warehouse.mart_pay_cycle(Tables(spark, tables_dir).ledger_entries, as_of)
+
+
+def mart_budget_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return warehouse.mart_budget_vs_actual(t.budgets, t.ledger_entries)
+
+
+def mart_earnings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return warehouse.mart_earnings_summary(t.shifts, t.jobs)
+
+
+def reconcile_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the cash-flow mart, then reconcile the published mart with the ledger."""
+    t = Tables(spark, tables_dir)
+    mart = RunOutput(spark, "mart_cashflow").write("mart", warehouse.mart_cashflow(t.ledger_entries))
+    return warehouse.reconcile_marts(t.ledger_entries, mart)
+
+
+def monthly_statement(spark: SparkSession, tables_dir: str, month: str = MONTH) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return warehouse.monthly_statement(t.users, t.ledger_entries, t.categories, t.budgets, t.shifts,
+                                       t.jobs, month)
+
+
+def cross_owner_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.cross_owner_references(t.ledger_entries, t.categories)
+
+
+def double_posted_entries(spark: SparkSession, tables_dir: str, gap_seconds: int = 60) -> DataFrame:
+    return quality.double_posted_entries(Tables(spark, tables_dir).ledger_entries, gap_seconds)
+
+
+def change_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.change_feed_quality(Tables(spark, tables_dir).change_log)
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.check_constraints({name: getattr(t, name) for name in APP_TABLES})
