@@ -12,7 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import budgets, ledger, payroll, quality, warehouse
+from ledgerloom.operators import (analytics, budgets, categorize, changes, integrity, ledger, payroll, quality,
+                                  recurring, warehouse)
+from ledgerloom.session import checkpoint_root
+from ledgerloom.sources.ids import max_id, with_fresh_ids
+from ledgerloom.functions.calendar import day_start as cal_day_start
 from ledgerloom.sources.store import RunOutput
 from ledgerloom.sources.schemas import APP_TABLES
 from ledgerloom.sources.tables import Tables
@@ -21,6 +25,7 @@ from ledgerloom.sources.tables import Tables
 # 2024-12-31, so reports look at December 2024 as of the 20th.
 AS_OF = dt.date(2024, 12, 20)
 MONTH = "2024-12"
+INGEST_DATE = dt.date(2025, 1, 1)
 NOW = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
@@ -253,3 +258,156 @@ def change_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return quality.check_constraints({name: getattr(t, name) for name in APP_TABLES})
+
+
+def spend_forecast(spark: SparkSession, tables_dir: str, target_month: str = MONTH) -> DataFrame:
+    return analytics.spend_forecast(Tables(spark, tables_dir).ledger_entries, target_month)
+
+
+def forecast_budget_risk(spark: SparkSession, tables_dir: str, target_month: str = MONTH) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return analytics.forecast_budget_risk(t.budgets, analytics.spend_forecast(t.ledger_entries, target_month),
+                                          target_month)
+
+
+def unusual_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.unusual_transactions(Tables(spark, tables_dir).ledger_entries)
+
+
+def approx_unusual_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_unusual_transactions(Tables(spark, tables_dir).ledger_entries)
+
+
+def category_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.category_spikes(Tables(spark, tables_dir).ledger_entries)
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return analytics.approx_amount_quantiles(t.ledger_entries, t.categories)
+
+
+def approx_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_active_users(Tables(spark, tables_dir).ledger_entries)
+
+
+def approx_top_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_top_descriptions(Tables(spark, tables_dir).ledger_entries)
+
+
+def auto_categorize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on four fifths of the labelled entries, record the held-out
+    accuracy, save the model, and suggest a category for every uncategorised
+    expense with a description."""
+    t = Tables(spark, tables_dir)
+    out = RunOutput(spark, "auto_categorize")
+    model, accuracy, _ = categorize.train(t.ledger_entries, t.categories)
+    model.write().overwrite().save(out.path("model"))
+    out.write("metrics", spark.createDataFrame([("holdout_accuracy", accuracy)], "metric string, value double"))
+    return out.write("suggestions", categorize.suggest(model, t.ledger_entries))
+
+
+def expand_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return recurring.expand_recurring(Tables(spark, tables_dir).recurring_txns, as_of)
+
+
+def post_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Append due, not yet posted occurrences to a new ledger snapshot (fresh
+    ids, transaction_date = due date) and publish recurring_txns with every
+    schedule advanced past ``as_of``."""
+    t = Tables(spark, tables_dir)
+    out = RunOutput(spark, "post_recurring")
+    summary, new, next_recurring = recurring.post_recurring(t.recurring_txns, t.ledger_entries, as_of)
+    summary = out.write("summary", summary)
+    entries = with_fresh_ids(new, max_id(t.ledger_entries), ["id", "due_date"], column="entry_id")
+    appended = entries.select(F.col("entry_id").alias("id"), "user_id", "category_id", "amount", "description",
+                              "type", F.col("due_date").alias("transaction_date"),
+                              F.col("due_date").cast("timestamp_ntz").alias("created_at"))
+    out.write("ledger_entries", t.ledger_entries.unionByName(appended))
+    out.write("recurring_txns", next_recurring)
+    return summary
+
+
+def apply_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the change feed into every fed table and publish the next
+    snapshots; returns the next ledger."""
+    t = Tables(spark, tables_dir)
+    out = RunOutput(spark, "apply_change_log")
+    for source, table in changes.FEED_TABLES.items():
+        if source != "transactions":
+            out.write(table, changes.apply_change_log(getattr(t, table), t.change_log, source))
+    return out.write("ledger_entries", changes.apply_change_log(t.ledger_entries, t.change_log, "transactions"))
+
+
+def derive_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    new = RunOutput(spark, "derive_change_log").write(
+        "ledger_entries", changes.apply_change_log(t.ledger_entries, t.change_log, "transactions"))
+    return changes.derive_change_log(t.ledger_entries, new)
+
+
+def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete users without a creation time, non-canonical duplicate
+    categories and inactive jobs with the schema's cascades; publish all six
+    next snapshots together and report counts per table."""
+    t = Tables(spark, tables_dir)
+    tables = {name: getattr(t, name) for name in APP_TABLES}
+    users = t.users.filter(F.col("created_at").isNull()).select("uid")
+    cats = quality.category_merge_map(t.categories).filter(F.col("id") != F.col("canonical_id")).select("id")
+    jobs_ = t.jobs.filter(~F.col("is_active")).select("id")
+    nxt, nulled = integrity.cascade_delete(tables, users, cats, jobs_)
+    out = RunOutput(spark, "cascade_delete")
+    staged = RunOutput(spark, "cascade_delete", root=out.path("staging"))
+    written = {name: staged.write(name, df) for name, df in nxt.items()}
+    nulled_count = nulled.count()
+    rows = []
+    for name in APP_TABLES:
+        before, after = tables[name].count(), written[name].count()
+        rows.append((name, before, before - after, nulled_count if name == "ledger_entries" else 0, after))
+    publish_marker(spark, out.path("staging"))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_deleted bigint, "
+                                       "rows_nulled bigint, rows_after bigint")
+
+
+def publish_marker(spark: SparkSession, folder: str) -> None:
+    """Mark a folder of snapshots as complete: readers take a set of tables
+    only when this marker exists, so the tables appear together or not at all."""
+    spark.createDataFrame([("complete",)], "state string").coalesce(1).write.mode("overwrite").json(
+        f"{folder}/_PUBLISHED")
+
+
+def bronze_snapshot(spark: SparkSession, tables_dir: str, ingest_date=INGEST_DATE,
+                    bronze_dir: str | None = None) -> DataFrame:
+    """Land every application table, unchanged plus ingest_date, in the bronze
+    area partitioned by ingest_date; a rerun for the same date replaces only
+    that date's partition."""
+    t = Tables(spark, tables_dir)
+    root = (bronze_dir or f"{checkpoint_root(spark)}/ledgerloom/bronze").rstrip("/")
+    day = F.lit(dt.date.fromisoformat(str(ingest_date)))
+    rows = []
+    for name in APP_TABLES:
+        path = f"{root}/{name}"
+        (getattr(t, name).withColumn("ingest_date", day).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(path))
+        count = spark.read.parquet(path).filter(F.col("ingest_date") == day).count()
+        rows.append((name, dt.date.fromisoformat(str(ingest_date)), count))
+    return (spark.createDataFrame(rows, "table_name string, ingest_date date, rows bigint")
+            .withColumn("check_ok", F.col("rows") > 0))
+
+
+def salary_to_income(spark: SparkSession, tables_dir: str, month: str = MONTH, as_of=AS_OF,
+                     ledger_path: str | None = None) -> DataFrame:
+    """Post the month's positive payouts as income once: candidates already
+    in the ledger (same user, income, same description) are skipped; the rest
+    are appended to a new ledger snapshot with fresh ids."""
+    t = Tables(spark, tables_dir)
+    ledger_now = spark.read.schema(t.ledger_entries.schema).parquet(ledger_path) if ledger_path else t.ledger_entries
+    out = RunOutput(spark, "salary_to_income")
+    entries = payroll.salary_entries(payroll.payout_estimate(t.users, t.shifts, t.jobs, month), month, as_of)
+    new = out.write("appended", payroll.unposted_salary(entries, ledger_now))
+    numbered = with_fresh_ids(new, max_id(ledger_now), ["dedupe_key"])
+    rows = numbered.select("id", "user_id", "category_id", F.col("amount").cast("decimal(12,2)").alias("amount"),
+                           "description", "type", "transaction_date",
+                           cal_day_start(as_of).alias("created_at"))
+    out.write("ledger_entries", ledger_now.unionByName(rows))
+    return new.select("dedupe_key", "user_id", "amount", "description", "transaction_date")
