@@ -22,7 +22,7 @@ def _norm(value):
     if isinstance(value, decimal.Decimal):
         return ("d", str(value.normalize()) if value != 0 else "0")
     if isinstance(value, float):
-        return ("f", f"{value:.9g}")
+        return ("f", f"{value:.8g}")
     if isinstance(value, (list, tuple)):
         return ("l", tuple(_norm(v) for v in value))
     if isinstance(value, dict):
