@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import (analytics, budgets, categorize, changes, integrity, ledger, payroll, quality,
-                                  recurring, warehouse)
+                                  recurring, warehouse, writes)
+from ledgerloom.operators import requests as rq
 from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.ids import max_id, with_fresh_ids
 from ledgerloom.functions.calendar import day_start as cal_day_start
@@ -411,3 +412,222 @@ def salary_to_income(spark: SparkSession, tables_dir: str, month: str = MONTH, a
                            cal_day_start(as_of).alias("created_at"))
     out.write("ledger_entries", ledger_now.unionByName(rows))
     return new.select("dedupe_key", "user_id", "amount", "description", "transaction_date")
+
+
+# ---------------------------------------------------------------- write path
+
+def _first_seq(parsed: DataFrame) -> int:
+    value = parsed.agg(F.min("seq")).first()[0]
+    return int(value or 0)
+
+
+def _parsed(spark: SparkSession, t: Tables, out: RunOutput) -> DataFrame:
+    """Parse the request feed once and publish it, so every later step reads
+    the parsed table instead of re-parsing the JSON bodies."""
+    parsed = rq.parse_requests(t.api_requests)
+    return out.write("parsed_requests", parsed.withColumn("v", F.col("v").cast("string"))) \
+        .withColumn("v", F.expr("try_parse_json(v)"))
+
+
+def parse_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the raw feed, drop redeliveries, name routes, check bodies; publish
+    the parsed requests and quarantine bodies that do not parse."""
+    t = Tables(spark, tables_dir)
+    out = RunOutput(spark, "parse_api_requests")
+    parsed = _parsed(spark, t, out)
+    bad = parsed.filter(~F.col("body_ok")).select(
+        "seq", "request_ts", "route", "user_id", "body",
+        F.when(F.col("body").isNull(), F.lit("missing_body"))
+        .when(F.col("v").isNull(), F.lit("unparsable_body")).otherwise(F.lit("not_an_object")).alias("reason"))
+    out.write("quarantine", bad)
+    return rq.parsed_view(parsed)
+
+
+def _write_job(spark: SparkSession, tables_dir: str, name: str):
+    t = Tables(spark, tables_dir)
+    out = RunOutput(spark, name)
+    parsed = _parsed(spark, t, out)
+    return t, out, parsed, _first_seq(parsed)
+
+
+def add_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, out, parsed, first = _write_job(spark, tables_dir, "add_transactions")
+    outcomes, new = writes.add_transactions(parsed, t.categories, max_id(t.ledger_entries), first)
+    outcomes = out.write("outcomes", outcomes)
+    out.write("ledger_entries", t.ledger_entries.unionByName(new))
+    out.write("rejected", outcomes.filter(F.col("status") == "rejected"))
+    return outcomes
+
+
+def add_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, out, parsed, first = _write_job(spark, tables_dir, "add_categories")
+    outcomes, new = writes.add_categories(parsed, max_id(t.categories), first)
+    outcomes = out.write("outcomes", outcomes)
+    out.write("categories", t.categories.unionByName(new))
+    return outcomes
+
+
+def resolve_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, out, parsed, first = _write_job(spark, tables_dir, "resolve_categories")
+    resolved = out.write("resolved", writes.resolve_categories(parsed, t.categories))
+    new = writes.created_categories(resolved, max_id(t.categories), first).drop("name_key")
+    out.write("categories", t.categories.unionByName(new))
+    return resolved.select("seq", "user_id", "typed", "action", "matched_id")
+
+
+def record_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolve typed category names, validate and append entries; the new
+    categories and ledger snapshots are published together."""
+    t, out, parsed, first = _write_job(spark, tables_dir, "record_transactions")
+    outcomes, new_cats, new_rows = writes.record_transactions(
+        parsed, t.categories, max_id(t.categories), max_id(t.ledger_entries), first)
+    outcomes = out.write("outcomes", outcomes)
+    out.write("categories", t.categories.unionByName(new_cats))
+    out.write("ledger_entries", t.ledger_entries.unionByName(new_rows))
+    out.write("rejected", outcomes.filter(F.col("status") == "rejected"))
+    publish_marker(spark, out.root)
+    return outcomes
+
+
+def upsert_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, out, parsed, first = _write_job(spark, tables_dir, "upsert_budgets")
+    outcomes, nxt = writes.upsert_budgets(parsed, t.budgets, t.categories, max_id(t.budgets), first)
+    outcomes = out.write("outcomes", outcomes)
+    out.write("budgets", nxt)
+    return outcomes
+
+
+def upsert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, out, parsed, _ = _write_job(spark, tables_dir, "upsert_users")
+    outcomes, nxt, _created = writes.upsert_users(parsed, t.users)
+    outcomes = out.write("outcomes", outcomes)
+    out.write("users", nxt)
+    return outcomes
+
+
+def seed_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default categories for every account the registration batch creates."""
+    t, out, parsed, first = _write_job(spark, tables_dir, "seed_categories")
+    _, _, created = writes.upsert_users(parsed, t.users)
+    seeded = out.write("seeded", writes.seed_categories(created, t.category_templates, max_id(t.categories), first))
+    out.write("categories", t.categories.unionByName(seeded.drop("ordinal").withColumn(
+        "created_at", F.lit(None).cast("timestamp_ntz"))))
+    return seeded.select("user_id", "ordinal", "name", "type", "color")
+
+
+def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert accounts and seed defaults for new ones; users and categories
+    snapshots are published together."""
+    t, out, parsed, first = _write_job(spark, tables_dir, "register_users")
+    outcomes, nxt, created = writes.upsert_users(parsed, t.users)
+    outcomes = out.write("outcomes", outcomes)
+    seeded = writes.seed_categories(created, t.category_templates, max_id(t.categories), first)
+    out.write("users", nxt)
+    stamps = created.join(parsed.select("seq", "request_ts"), "seq").select(
+        F.col("uid").alias("user_id"), F.col("request_ts").alias("created_at"))
+    out.write("categories", t.categories.unionByName(
+        seeded.join(stamps, "user_id", "left").drop("ordinal").select(*t.categories.columns)))
+    publish_marker(spark, out.root)
+    n_defaults = t.category_templates.filter(F.col("kind") == "default").count()
+    return outcomes.select("seq", "status", "reason", "uid", "is_new",
+                           F.when(F.col("is_new"), F.lit(n_defaults)).otherwise(F.lit(0)).alias("seeded"))
+
+
+def add_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, out, parsed, first = _write_job(spark, tables_dir, "add_jobs")
+    outcomes, new = writes.add_jobs(parsed, max_id(t.jobs), first)
+    outcomes = out.write("outcomes", outcomes)
+    out.write("jobs", t.jobs.unionByName(new))
+    return outcomes
+
+
+def patch_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, out, parsed, _ = _write_job(spark, tables_dir, "patch_jobs")
+    outcomes, nxt = writes.patch_jobs(parsed, t.jobs)
+    outcomes = out.write("outcomes", outcomes)
+    out.write("jobs", nxt)
+    return outcomes
+
+
+def clock_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, out, parsed, first = _write_job(spark, tables_dir, "clock_in")
+    outcomes, new = writes.clock_in(parsed, t.jobs, t.shifts, max_id(t.shifts), first)
+    outcomes = out.write("outcomes", outcomes)
+    out.write("shifts", t.shifts.unionByName(new))
+    return outcomes
+
+
+def clock_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, out, parsed, _ = _write_job(spark, tables_dir, "clock_out")
+    outcomes, nxt = writes.clock_out(parsed, t.shifts)
+    outcomes = out.write("outcomes", outcomes)
+    out.write("shifts", nxt)
+    return outcomes
+
+
+def patch_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, out, parsed, _ = _write_job(spark, tables_dir, "patch_shifts")
+    outcomes, nxt = writes.patch_shifts(parsed, t.shifts)
+    outcomes = out.write("outcomes", outcomes)
+    out.write("shifts", nxt)
+    return outcomes
+
+
+def delete_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, out, parsed, _ = _write_job(spark, tables_dir, "delete_shifts")
+    outcomes, nxt = writes.delete_shifts(parsed, t.shifts)
+    outcomes = out.write("outcomes", outcomes)
+    out.write("shifts", nxt)
+    return outcomes
+
+
+def apply_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the whole feed across all routes and publish next snapshots of
+    every table together.
+
+    Routes are applied in dependency order (accounts, categories, entries,
+    budgets, jobs, then shifts: clock-in, clock-out, edits, deletions), each
+    in seq order and each seeing the tables the earlier routes produced.
+    Returns every request's outcome with its route.
+    """
+    t, out, parsed, first = _write_job(spark, tables_dir, "apply_api_requests")
+    results = []
+    o_users, users_next, created = writes.upsert_users(parsed, t.users)
+    seeded = writes.seed_categories(created, t.category_templates, max_id(t.categories), first)
+    cats = out.write("step_categories_seeded", t.categories.unionByName(
+        seeded.drop("ordinal").withColumn("created_at", F.lit(None).cast("timestamp_ntz"))))
+    users_next = out.write("users", users_next)
+    results.append(o_users.select("seq", "status", "reason"))
+    o_cats, new_cats = writes.add_categories(parsed, max_id(cats), first)
+    cats = out.write("step_categories_added", cats.unionByName(new_cats))
+    results.append(o_cats.select("seq", "status", "reason"))
+    o_tx, made_cats, new_rows = writes.record_transactions(parsed, cats, max_id(cats), max_id(t.ledger_entries), first)
+    cats = out.write("categories", cats.unionByName(made_cats))
+    out.write("ledger_entries", t.ledger_entries.unionByName(new_rows))
+    results.append(o_tx.select("seq", "status", "reason"))
+    o_bud, budgets_next = writes.upsert_budgets(parsed, t.budgets, cats, max_id(t.budgets), first)
+    out.write("budgets", budgets_next)
+    results.append(o_bud.select("seq", "status", "reason"))
+    o_add_jobs, new_jobs = writes.add_jobs(parsed, max_id(t.jobs), first)
+    jobs_now = out.write("step_jobs_added", t.jobs.unionByName(new_jobs))
+    o_patch_jobs, jobs_next = writes.patch_jobs(parsed, jobs_now)
+    jobs_next = out.write("jobs", jobs_next)
+    results += [o_add_jobs.select("seq", "status", "reason"), o_patch_jobs.select("seq", "status", "reason")]
+    o_in, new_shifts = writes.clock_in(parsed, jobs_next, t.shifts, max_id(t.shifts), first)
+    shifts = out.write("step_shifts_in", t.shifts.unionByName(new_shifts))
+    o_out, shifts = writes.clock_out(parsed, shifts)
+    shifts = out.write("step_shifts_out", shifts)
+    o_patch, shifts = writes.patch_shifts(parsed, shifts)
+    shifts = out.write("step_shifts_patched", shifts)
+    o_del, shifts = writes.delete_shifts(parsed, shifts)
+    out.write("shifts", shifts)
+    results += [o.select("seq", "status", "reason") for o in (o_in, o_out, o_patch, o_del)]
+    outcomes = results[0]
+    for r in results[1:]:
+        outcomes = outcomes.unionByName(r)
+    unknown = parsed.filter(F.col("route") == "unknown").select("seq", F.lit("rejected").alias("status"),
+                                                                 F.lit("unknown_route").alias("reason"))
+    outcomes = outcomes.unionByName(unknown).join(parsed.select("seq", "route"), "seq")
+    written = out.write("outcomes", outcomes.select("seq", "route", "status", "reason"))
+    publish_marker(spark, out.root)
+    return written
