@@ -18,6 +18,9 @@ from ledgerloom.operators import requests as rq
 from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.ids import max_id, with_fresh_ids
 from ledgerloom.functions.calendar import day_start as cal_day_start
+from ledgerloom.session import new_run_dir
+from ledgerloom.streaming import ledger_feed, live_totals as live_totals_mod, request_ingest
+from ledgerloom.streaming.common import file_stream
 from ledgerloom.sources.store import RunOutput
 from ledgerloom.sources.schemas import APP_TABLES
 from ledgerloom.sources.tables import Tables
@@ -631,3 +634,41 @@ def apply_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = out.write("outcomes", outcomes.select("seq", "route", "status", "reason"))
     publish_marker(spark, out.root)
     return written
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_state(spark: SparkSession, name: str, state_dir: str | None) -> str:
+    """Streaming jobs resume from ``state_dir`` when it is given (restart);
+    otherwise each run starts fresh below the shared checkpoint folder."""
+    return state_dir or new_run_dir(spark, name)
+
+
+def change_log_stream_apply(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                            feed_dir: str | None = None) -> DataFrame:
+    """Keep the ledger current by streaming the change feed (from ``feed_dir``,
+    default the tables folder) into it; returns the maintained ledger."""
+    t = Tables(spark, tables_dir)
+    feed = file_stream(spark, feed_dir or tables_dir, "change_log")
+    return ledger_feed.stream_apply_change_log(spark, t.ledger_entries, feed,
+                                               _stream_state(spark, "change_log_stream_apply", state_dir))
+
+
+def live_totals_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                       feed_dir: str | None = None) -> DataFrame:
+    feed = file_stream(spark, feed_dir or tables_dir, "change_log")
+    return live_totals_mod.live_totals(spark, feed, _stream_state(spark, "live_totals_stream", state_dir))
+
+
+def live_budget_usage_stream(spark: SparkSession, tables_dir: str, month: str = "2025-01",
+                             state_dir: str | None = None, feed_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    feed = file_stream(spark, feed_dir or tables_dir, "change_log")
+    return ledger_feed.live_budget_usage(spark, t.ledger_entries, feed, t.budgets, t.categories,
+                                         _stream_state(spark, "live_budget_usage_stream", state_dir), month)
+
+
+def request_stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                          feed_dir: str | None = None) -> DataFrame:
+    feed = file_stream(spark, feed_dir or tables_dir, "api_requests")
+    return request_ingest.ingest_requests(spark, feed, _stream_state(spark, "request_stream_ingest", state_dir))
