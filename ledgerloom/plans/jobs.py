@@ -19,7 +19,7 @@ from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.ids import max_id, with_fresh_ids
 from ledgerloom.functions.calendar import day_start as cal_day_start
 from ledgerloom.session import new_run_dir
-from ledgerloom.streaming import ledger_feed, live_totals as live_totals_mod, request_ingest
+from ledgerloom.streaming import ledger_feed, live_totals as live_totals_mod, punches, request_ingest
 from ledgerloom.streaming.common import file_stream
 from ledgerloom.sources.store import RunOutput
 from ledgerloom.sources.schemas import APP_TABLES
@@ -672,3 +672,11 @@ def request_stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str |
                           feed_dir: str | None = None) -> DataFrame:
     feed = file_stream(spark, feed_dir or tables_dir, "api_requests")
     return request_ingest.ingest_requests(spark, feed, _stream_state(spark, "request_stream_ingest", state_dir))
+
+
+def shift_punch_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                       feed_dir: str | None = None) -> DataFrame:
+    """Pair clock-in and clock-out punches of the request stream into shifts."""
+    t = Tables(spark, tables_dir)
+    feed = file_stream(spark, feed_dir or tables_dir, "api_requests")
+    return punches.punch_stream(spark, feed, t.jobs, t.shifts, _stream_state(spark, "shift_punch_stream", state_dir))

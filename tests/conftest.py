@@ -25,11 +25,8 @@ def data_root() -> str:
 def spark():
     session = build_session("local[8]", app_name="ledgerloom-tests",
                             extra={"spark.sql.shuffle.partitions": "8",
-                                   "spark.driver.memory": "8g"})
+                                   "spark.driver.memory": "8g",
+                                   "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and \
-            not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
     yield session
     session.stop()
