@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -327,7 +328,7 @@ def post_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFra
     appended = entries.select(F.col("entry_id").alias("id"), "user_id", "category_id", "amount", "description",
                               "type", F.col("due_date").alias("transaction_date"),
                               F.col("due_date").cast("timestamp_ntz").alias("created_at"))
-    out.write("ledger_entries", t.ledger_entries.unionByName(appended))
+    out.append("ledger_entries", appended)
     out.write("recurring_txns", next_recurring)
     return summary
 
@@ -400,12 +401,15 @@ def bronze_snapshot(spark: SparkSession, tables_dir: str, ingest_date=INGEST_DAT
 
 
 def salary_to_income(spark: SparkSession, tables_dir: str, month: str = MONTH, as_of=AS_OF,
-                     ledger_path: str | None = None) -> DataFrame:
+                     appended_paths: tuple[str, ...] = ()) -> DataFrame:
     """Post the month's positive payouts as income once: candidates already
     in the ledger (same user, income, same description) are skipped; the rest
-    are appended to a new ledger snapshot with fresh ids."""
+    are appended to the ledger with fresh ids.  ``appended_paths`` name rows
+    appended to the ledger since the snapshot in ``tables_dir`` was taken."""
     t = Tables(spark, tables_dir)
-    ledger_now = spark.read.schema(t.ledger_entries.schema).parquet(ledger_path) if ledger_path else t.ledger_entries
+    ledger_now = t.ledger_entries
+    for path in appended_paths:
+        ledger_now = ledger_now.unionByName(spark.read.schema(t.ledger_entries.schema).parquet(path))
     out = RunOutput(spark, "salary_to_income")
     entries = payroll.salary_entries(payroll.payout_estimate(t.users, t.shifts, t.jobs, month), month, as_of)
     new = out.write("appended", payroll.unposted_salary(entries, ledger_now))
@@ -413,7 +417,7 @@ def salary_to_income(spark: SparkSession, tables_dir: str, month: str = MONTH, a
     rows = numbered.select("id", "user_id", "category_id", F.col("amount").cast("decimal(12,2)").alias("amount"),
                            "description", "type", "transaction_date",
                            cal_day_start(as_of).alias("created_at"))
-    out.write("ledger_entries", ledger_now.unionByName(rows))
+    out.append("ledger_entries", rows)
     return new.select("dedupe_key", "user_id", "amount", "description", "transaction_date")
 
 
@@ -428,8 +432,8 @@ def _parsed(spark: SparkSession, t: Tables, out: RunOutput) -> DataFrame:
     """Parse the request feed once and publish it, so every later step reads
     the parsed table instead of re-parsing the JSON bodies."""
     parsed = rq.parse_requests(t.api_requests)
-    return out.write("parsed_requests", parsed.withColumn("v", F.col("v").cast("string"))) \
-        .withColumn("v", F.expr("try_parse_json(v)"))
+    written = out.write("parsed_requests", parsed.withColumn("v", F.col("v").cast("string")))
+    return written.withColumn("v", F.expr("try_parse_json(v)")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def parse_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,7 +461,7 @@ def add_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, out, parsed, first = _write_job(spark, tables_dir, "add_transactions")
     outcomes, new = writes.add_transactions(parsed, t.categories, max_id(t.ledger_entries), first)
     outcomes = out.write("outcomes", outcomes)
-    out.write("ledger_entries", t.ledger_entries.unionByName(new))
+    out.append("ledger_entries", new)
     out.write("rejected", outcomes.filter(F.col("status") == "rejected"))
     return outcomes
 
@@ -466,7 +470,7 @@ def add_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, out, parsed, first = _write_job(spark, tables_dir, "add_categories")
     outcomes, new = writes.add_categories(parsed, max_id(t.categories), first)
     outcomes = out.write("outcomes", outcomes)
-    out.write("categories", t.categories.unionByName(new))
+    out.append("categories", new)
     return outcomes
 
 
@@ -474,7 +478,7 @@ def resolve_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, out, parsed, first = _write_job(spark, tables_dir, "resolve_categories")
     resolved = out.write("resolved", writes.resolve_categories(parsed, t.categories))
     new = writes.created_categories(resolved, max_id(t.categories), first).drop("name_key")
-    out.write("categories", t.categories.unionByName(new))
+    out.append("categories", new)
     return resolved.select("seq", "user_id", "typed", "action", "matched_id")
 
 
@@ -485,8 +489,8 @@ def record_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcomes, new_cats, new_rows = writes.record_transactions(
         parsed, t.categories, max_id(t.categories), max_id(t.ledger_entries), first)
     outcomes = out.write("outcomes", outcomes)
-    out.write("categories", t.categories.unionByName(new_cats))
-    out.write("ledger_entries", t.ledger_entries.unionByName(new_rows))
+    out.append("categories", new_cats)
+    out.append("ledger_entries", new_rows)
     out.write("rejected", outcomes.filter(F.col("status") == "rejected"))
     publish_marker(spark, out.root)
     return outcomes
@@ -513,8 +517,9 @@ def seed_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, out, parsed, first = _write_job(spark, tables_dir, "seed_categories")
     _, _, created = writes.upsert_users(parsed, t.users)
     seeded = out.write("seeded", writes.seed_categories(created, t.category_templates, max_id(t.categories), first))
-    out.write("categories", t.categories.unionByName(seeded.drop("ordinal").withColumn(
-        "created_at", F.lit(None).cast("timestamp_ntz"))))
+    stamps = created.join(parsed.select("seq", "request_ts"), "seq").select(
+        F.col("uid").alias("user_id"), F.col("request_ts").alias("created_at"))
+    out.append("categories", seeded.join(stamps, "user_id", "left").select(*t.categories.columns))
     return seeded.select("user_id", "ordinal", "name", "type", "color")
 
 
@@ -528,8 +533,7 @@ def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     out.write("users", nxt)
     stamps = created.join(parsed.select("seq", "request_ts"), "seq").select(
         F.col("uid").alias("user_id"), F.col("request_ts").alias("created_at"))
-    out.write("categories", t.categories.unionByName(
-        seeded.join(stamps, "user_id", "left").drop("ordinal").select(*t.categories.columns)))
+    out.append("categories", seeded.join(stamps, "user_id", "left").select(*t.categories.columns))
     publish_marker(spark, out.root)
     n_defaults = t.category_templates.filter(F.col("kind") == "default").count()
     return outcomes.select("seq", "status", "reason", "uid", "is_new",
@@ -540,7 +544,7 @@ def add_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, out, parsed, first = _write_job(spark, tables_dir, "add_jobs")
     outcomes, new = writes.add_jobs(parsed, max_id(t.jobs), first)
     outcomes = out.write("outcomes", outcomes)
-    out.write("jobs", t.jobs.unionByName(new))
+    out.append("jobs", new)
     return outcomes
 
 
@@ -556,7 +560,7 @@ def clock_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, out, parsed, first = _write_job(spark, tables_dir, "clock_in")
     outcomes, new = writes.clock_in(parsed, t.jobs, t.shifts, max_id(t.shifts), first)
     outcomes = out.write("outcomes", outcomes)
-    out.write("shifts", t.shifts.unionByName(new))
+    out.append("shifts", new)
     return outcomes
 
 
@@ -597,27 +601,30 @@ def apply_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = []
     o_users, users_next, created = writes.upsert_users(parsed, t.users)
     seeded = writes.seed_categories(created, t.category_templates, max_id(t.categories), first)
-    cats = out.write("step_categories_seeded", t.categories.unionByName(
-        seeded.drop("ordinal").withColumn("created_at", F.lit(None).cast("timestamp_ntz"))))
-    users_next = out.write("users", users_next)
+    stamps = created.join(parsed.select("seq", "request_ts"), "seq").select(
+        F.col("uid").alias("user_id"), F.col("request_ts").alias("created_at"))
+    new_seeded = out.append("categories_seeded", seeded.join(stamps, "user_id", "left")
+                            .select(*t.categories.columns))
+    cats = t.categories.unionByName(new_seeded)
+    out.write("users", users_next)
     results.append(o_users.select("seq", "status", "reason"))
     o_cats, new_cats = writes.add_categories(parsed, max_id(cats), first)
-    cats = out.write("step_categories_added", cats.unionByName(new_cats))
+    cats = cats.unionByName(out.append("categories_added", new_cats))
     results.append(o_cats.select("seq", "status", "reason"))
     o_tx, made_cats, new_rows = writes.record_transactions(parsed, cats, max_id(cats), max_id(t.ledger_entries), first)
-    cats = out.write("categories", cats.unionByName(made_cats))
-    out.write("ledger_entries", t.ledger_entries.unionByName(new_rows))
+    cats = cats.unionByName(out.append("categories_resolved", made_cats))
+    out.append("ledger_entries", new_rows)
     results.append(o_tx.select("seq", "status", "reason"))
     o_bud, budgets_next = writes.upsert_budgets(parsed, t.budgets, cats, max_id(t.budgets), first)
     out.write("budgets", budgets_next)
     results.append(o_bud.select("seq", "status", "reason"))
     o_add_jobs, new_jobs = writes.add_jobs(parsed, max_id(t.jobs), first)
-    jobs_now = out.write("step_jobs_added", t.jobs.unionByName(new_jobs))
+    jobs_now = t.jobs.unionByName(out.append("jobs", new_jobs))
     o_patch_jobs, jobs_next = writes.patch_jobs(parsed, jobs_now)
-    jobs_next = out.write("jobs", jobs_next)
+    jobs_next = out.write("jobs_next", jobs_next)
     results += [o_add_jobs.select("seq", "status", "reason"), o_patch_jobs.select("seq", "status", "reason")]
     o_in, new_shifts = writes.clock_in(parsed, jobs_next, t.shifts, max_id(t.shifts), first)
-    shifts = out.write("step_shifts_in", t.shifts.unionByName(new_shifts))
+    shifts = t.shifts.unionByName(out.append("shifts", new_shifts))
     o_out, shifts = writes.clock_out(parsed, shifts)
     shifts = out.write("step_shifts_out", shifts)
     o_patch, shifts = writes.patch_shifts(parsed, shifts)

@@ -26,6 +26,19 @@ class RunOutput:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def append(self, name: str, rows: DataFrame, append_dir: str | None = None) -> DataFrame:
+        """Publish rows appended to table ``name`` without rewriting the table.
+
+        With ``append_dir`` (the live table folder) the rows are added there as
+        new files, Spark's append mode; otherwise they are written to
+        ``<run>/<name>_appended`` and the next snapshot is the table plus
+        that folder.  Either way the cost is the new rows, not the table.
+        """
+        written = self.write(f"{name}_appended", rows)
+        if append_dir:
+            written.write.mode("append").parquet(append_dir)
+        return written
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
