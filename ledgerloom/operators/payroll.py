@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import calendar as cal
 from ledgerloom.functions import clock
+from ledgerloom.functions.ranking import bucketed_row_number
 
 EM_DASH, EN_DASH = "—", "–"
 
@@ -40,11 +41,11 @@ def latest_first():
 def shift_earnings(shifts: DataFrame, jobs: DataFrame, month: str) -> DataFrame:
     """The month's shifts with job name, rate, hours and expected earnings,
     latest first per user."""
-    order = Window.partitionBy("user_id").orderBy(*latest_first())
-    return (priced_shifts(shifts_in_month(shifts, month), jobs)
-            .select("id", "user_id", "job_id", "job_name", "hourly_rate", "shift_date", "clock_in",
-                    "clock_out", "created_at", "updated_at", "hours_worked", "expected_earnings",
-                    F.row_number().over(order).alias("position")))
+    rows = priced_shifts(shifts_in_month(shifts, month), jobs).select(
+        "id", "user_id", "job_id", "job_name", "hourly_rate", "shift_date", "clock_in", "clock_out",
+        "created_at", "updated_at", "hours_worked", "expected_earnings")
+    # Numbered per (user, day): a user with very many shifts is split by day.
+    return bucketed_row_number(rows, ["user_id"], F.col("shift_date"), latest_first(), descending_buckets=True)
 
 
 def payout_estimate(users: DataFrame, shifts: DataFrame, jobs: DataFrame, month: str) -> DataFrame:
@@ -172,11 +173,12 @@ def stale_open_shifts(shifts: DataFrame, as_of, stale_days: int = 2) -> DataFram
 def overlapping_shifts(shifts: DataFrame) -> DataFrame:
     """Pairs of one user's closed shifts whose worked time overlaps.
 
-    A range self-join done as an equi-join on (user, day): every shift lasts
-    under a day, so it touches at most two calendar days.  Each shift is
-    listed under those days and pairs meet under the day the later one
-    starts, which reports every overlapping pair exactly once without
-    pairing all shifts of a user.
+    A range self-join done as an equi-join on (user, hour): each shift is
+    listed under every clock hour it touches (at most 25, as a shift lasts
+    under a day), and a pair is reported only under the hour in which the
+    later of the two starts, which both intervals cover.  Every overlapping
+    pair is reported exactly once, and only shifts active in the same hour
+    are compared, never all shifts of a user or of a day.
     """
     in_m = clock.clock_minute(F.col("clock_in"))
     out_m = clock.clock_minute(F.col("clock_out"))
@@ -186,19 +188,19 @@ def overlapping_shifts(shifts: DataFrame) -> DataFrame:
             .filter(F.col("len").isNotNull() & (F.col("len") > 0))
             .withColumn("start_min", F.unix_date("shift_date").cast("bigint") * 1440 + F.col("in_m"))
             .withColumn("end_min", F.col("start_min") + F.col("len")))
-    # Days each interval touches (its start day and, past midnight, the next).
-    touched = base.withColumn("day", F.explode(F.array_distinct(F.array(
-        F.floor(F.col("start_min") / 1440), F.floor((F.col("end_min") - 1) / 1440)))))
+    # Clock hours each interval touches.
+    touched = base.withColumn("hour", F.explode(F.sequence(
+        F.floor(F.col("start_min") / 60), F.floor((F.col("end_min") - 1) / 60))))
     a = touched.select(*[F.col(c).alias(f"a_{c}") for c in ("id", "user_id", "job_id", "start_min",
-                                                             "end_min", "day")])
+                                                             "end_min", "hour")])
     b = touched.select(*[F.col(c).alias(f"b_{c}") for c in ("id", "job_id", "start_min", "end_min",
-                                                             "user_id", "day")])
+                                                             "user_id", "hour")])
     later_start = F.greatest("a_start_min", "b_start_min")
-    pairs = (a.join(b, (F.col("a_user_id") == F.col("b_user_id")) & (F.col("a_day") == F.col("b_day"))
+    pairs = (a.join(b, (F.col("a_user_id") == F.col("b_user_id")) & (F.col("a_hour") == F.col("b_hour"))
                     & (F.col("a_id") < F.col("b_id"))
                     & (F.col("a_start_min") < F.col("b_end_min"))
                     & (F.col("b_start_min") < F.col("a_end_min")))
-             .filter(F.floor(later_start / 1440) == F.col("a_day")))
+             .filter(F.floor(later_start / 60) == F.col("a_hour")))
     return pairs.select(F.col("a_id").alias("shift_id"), F.col("b_id").alias("other_shift_id"),
                         F.col("a_user_id").alias("user_id"),
                         (F.col("a_job_id") == F.col("b_job_id")).alias("same_job"),

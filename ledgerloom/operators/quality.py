@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.joins import join_null_safe
 from ledgerloom.functions.text import normalize_name
 
 TYPES = ("income", "expense")
@@ -44,22 +45,38 @@ def double_posted_entries(ledger: DataFrame, gap_seconds: int = 60) -> DataFrame
     """Entries repeating the same content within ``gap_seconds`` of the
     previous identical entry; a chain of repeats points at its first entry.
 
-    Groups are keyed by the full content including the transaction date, so
-    they stay small even for a very active account.
+    Rows are ordered within (content, clock hour) buckets, so identical
+    content posted very often is still spread over many tasks.  Each bucket
+    is summarised (first and last entry, whether a new chain starts in it,
+    the origin of its last chain); a window over those small summaries links
+    a bucket to the chain still running from the buckets before it.
     """
-    micros = F.unix_micros(F.col("created_at").cast("timestamp"))
-    order = Window.partitionBy(*CONTENT).orderBy("created_at", "id")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = (ledger.filter(F.col("created_at").isNotNull())
-              .select("id", "created_at", *CONTENT, micros.alias("us"))
-              .withColumn("repeat", F.coalesce(F.col("us") - F.lag("us").over(order) <= gap_seconds * 1_000_000,
-                                               F.lit(False))))
-    starts = marked.withColumn("run_start", F.when(~F.col("repeat"), F.struct("id", "us")))
-    with_origin = starts.withColumn("origin", F.last("run_start", ignorenulls=True).over(running))
-    return (with_origin.filter(F.col("repeat"))
-            .select("id", F.col("origin.id").alias("original_id"), "user_id", "amount",
-                    F.floor((F.col("us") - F.col("origin.us")) / 1_000_000).cast("bigint")
-                    .alias("seconds_after")))
+    gap = gap_seconds * 1_000_000
+    keys = CONTENT + ["_hour"]
+    entries = (ledger.filter(F.col("created_at").isNotNull())
+               .select("id", "created_at", *CONTENT,
+                       F.unix_micros(F.col("created_at").cast("timestamp")).alias("us"),
+                       F.date_trunc("hour", F.col("created_at")).alias("_hour")))
+    in_bucket = Window.partitionBy(*keys).orderBy("created_at", "id")
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_bucket = Window.partitionBy(*CONTENT).orderBy("_hour")
+    last_of = (entries.groupBy(*keys).agg(F.max(F.struct("created_at", "id", "us")).alias("_last"))
+               .select(*keys, F.lag("_last.us").over(by_bucket).alias("_prev_bucket_us")))
+    marked = (join_null_safe(entries, last_of, keys)
+              .withColumn("_prev_us", F.coalesce(F.lag("us").over(in_bucket), F.col("_prev_bucket_us")))
+              .withColumn("repeat", F.coalesce(F.col("us") - F.col("_prev_us") <= gap, F.lit(False)))
+              .withColumn("_local_origin", F.last(F.when(~F.col("repeat"), F.struct("id", "us")),
+                                                  ignorenulls=True).over(upto)))
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    summary = (marked.groupBy(*keys)
+               .agg(F.max((~F.col("repeat")).cast("int")).alias("_has_start"),
+                    F.max_by("_local_origin", F.struct("created_at", "id")).alias("_last_origin"))
+               .select(*keys, F.last(F.when(F.col("_has_start") == 1, F.col("_last_origin")),
+                                     ignorenulls=True).over(before).alias("_inherited")))
+    origin = F.coalesce(F.col("_local_origin"), F.col("_inherited"))
+    return (join_null_safe(marked.filter(F.col("repeat")), summary, keys)
+            .select("id", origin["id"].alias("original_id"), "user_id", "amount",
+                    F.floor((F.col("us") - origin["us"]) / 1_000_000).cast("bigint").alias("seconds_after")))
 
 
 def change_feed_quality(change_log: DataFrame) -> DataFrame:

@@ -152,3 +152,22 @@ def test_category_choices_order(t):
                    (5, "Luxury", "preset")]
     u3 = budgets.category_choices(t["users"], t["categories"], t["category_templates"]).filter(F.col("user_id") == "u3")
     assert [r["name"] for r in u3.orderBy("position").collect()] == ["Takeouts", "Luxury"]
+
+
+def test_double_posts_chain_across_hours(spark):
+    from ledgerloom.operators import quality
+
+    # Entries made up for the test: one content posted repeatedly around hour boundaries.
+    def entry(i, when, user="u9"):
+        return (i, user, 7, D("12.00"), "pay-out", "income", dt.date(2024, 5, 1), fx.ts(f"2024-05-01 {when}"))
+
+    rows = [entry(1, "10:59:30"), entry(2, "11:00:20"), entry(3, "11:01:10"), entry(4, "11:30:00"),
+            entry(5, "11:30:30"), entry(6, "13:59:50"), entry(7, "14:45:00"), entry(8, "15:40:00"),
+            entry(9, "16:35:00"), entry(10, "10:59:40", user="u8")]
+    ledger_rows = spark.createDataFrame(rows, SCHEMAS["ledger_entries"])
+    short = {r["id"]: (r["original_id"], r["seconds_after"])
+             for r in quality.double_posted_entries(ledger_rows, 60).collect()}
+    assert short == {2: (1, 50), 3: (1, 100), 5: (4, 30)}
+    long = {r["id"]: r["original_id"] for r in quality.double_posted_entries(ledger_rows, 3600).collect()}
+    # 11:30 -> 13:59:50 is more than an hour, so 6 starts a new chain that runs through 16:35.
+    assert long == {2: 1, 3: 1, 4: 1, 5: 1, 7: 6, 8: 6, 9: 6}
