@@ -53,7 +53,11 @@ def double_posted_entries(ledger: DataFrame, gap_seconds: int = 60) -> DataFrame
     """
     gap = gap_seconds * 1_000_000
     keys = CONTENT + ["_hour"]
-    entries = (ledger.filter(F.col("created_at").isNotNull())
+    dated = ledger.filter(F.col("created_at").isNotNull())
+    # Only content that occurs more than once can repeat (a cheap, partially
+    # aggregated count removes the bulk of the ledger first).
+    repeated = dated.groupBy(*CONTENT).count().filter(F.col("count") > 1).drop("count")
+    entries = (join_null_safe(dated, repeated, CONTENT, "left_semi")
                .select("id", "created_at", *CONTENT,
                        F.unix_micros(F.col("created_at").cast("timestamp")).alias("us"),
                        F.date_trunc("hour", F.col("created_at")).alias("_hour")))

@@ -330,3 +330,88 @@ def run(requests: list[dict], tables: dict, only: str | None = None) -> dict:
                 deleted.add(tid)
             out["delete_shift"][r["seq"]] = (reason, None)
     return out
+
+
+def resolve(requests: list[dict], categories: list[dict]) -> dict:
+    """Category-name resolution per request: seq -> (action, matched_id, name_key)."""
+    reqs = sorted({r["seq"]: r for r in requests}.values(), key=lambda r: r["seq"])
+    own = {}
+    for c in sorted(categories, key=lambda c: (c["name"].encode("utf-8"), c["id"])):
+        if c["type"] == "expense":
+            own.setdefault((c["user_id"], c["name"].lower()), c["id"])
+    made = set()
+    out = {}
+    for r in reqs:
+        if route_of(r["method"], r["path"]) != "add_transaction" or r["user_id"] is None:
+            continue
+        b = parse(r["body"])
+        if b is None or not isinstance(get(b, "category_name"), str):
+            continue
+        typed = b["category_name"].strip(WS)
+        key = (r["user_id"], typed.lower())
+        if get(b, "type") != "expense":
+            out[r["seq"]] = ("none", None, key)
+        elif typed == "":
+            out[r["seq"]] = ("rejected", None, key)
+        elif key in own:
+            out[r["seq"]] = ("matched", own[key], key)
+        elif key in made:
+            out[r["seq"]] = ("reused", None, key)
+        else:
+            made.add(key)
+            out[r["seq"]] = ("created", None, key)
+    return out
+
+
+def record(requests: list[dict], categories: list[dict]) -> dict:
+    """The record-an-entry flow: seq -> (reason, category_created)."""
+    res = resolve(requests, categories)
+    new_ids = {}
+    known = {c["id"] for c in categories}
+    for seq, (action, _, key) in res.items():
+        if action == "created":
+            new_ids[key] = -seq
+            known.add(-seq)
+    out = {}
+    for r in sorted({r["seq"]: r for r in requests}.values(), key=lambda r: r["seq"]):
+        if route_of(r["method"], r["path"]) != "add_transaction":
+            continue
+        b = parse(r["body"])
+        action, matched, key = res.get(r["seq"], (None, None, None))
+        reason = auth(r, b)
+        if not reason and action == "rejected":
+            reason = "blank_category"
+        if not reason:
+            body = dict(b)
+            if action == "matched":
+                body["category_id"] = matched
+            elif action in ("created", "reused"):
+                body["category_id"] = new_ids[key]
+            elif action == "none":
+                body["category_id"] = None
+            cat = body.get("category_id")
+            cat_id = None if falsy(cat if "category_id" in body else ABSENT) else (
+                cat if isinstance(cat, int) and cat < 0 else (id_of(cat) if id_of(cat) is not None else -1))
+            reason, _ = add_transaction(r, {**body, "category_id": None}, known)
+            if not reason and cat_id is not None and cat_id not in known:
+                reason = "unknown_category"
+            if not reason:
+                td = body.get("transaction_date", ABSENT)
+                if not blank(td) and date_of(td) is None:
+                    reason = "invalid_date"
+        out[r["seq"]] = (reason, None if reason else action in ("created", "reused"))
+    return out
+
+
+def parse_request(r: dict) -> dict:
+    """Route, path id, body check and sorted keys of one raw request."""
+    route = route_of(r["method"], r["path"])
+    seg = r["path"].split("/")
+    target = None
+    if route in ("patch_job", "patch_shift", "delete_shift", "clock_out"):
+        raw = seg[3]
+        target = int(raw) if re.fullmatch(r"[0-9]+", raw) and int(raw) < 2**63 else None
+    b = parse(r["body"])
+    ok = b is not None or (route == "delete_shift" and r["body"] is None)
+    return dict(route=route, target_id=target, body_ok=ok, body_keys=sorted(b) if b is not None else [],
+                has_token=r["user_id"] is not None)

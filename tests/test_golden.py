@@ -171,3 +171,32 @@ def test_double_posts_chain_across_hours(spark):
     long = {r["id"]: r["original_id"] for r in quality.double_posted_entries(ledger_rows, 3600).collect()}
     # 11:30 -> 13:59:50 is more than an hour, so 6 starts a new chain that runs through 16:35.
     assert long == {2: 1, 3: 1, 4: 1, 5: 1, 7: 6, 8: 6, 9: 6}
+
+
+def test_check_constraints_reports_each_breach(spark, t):
+    from ledgerloom.operators import quality
+
+    # Breaches made up for the test.
+    bad_users = t["users"].unionByName(spark.createDataFrame(
+        [("u1", "u1@example.test", "x" * 300, None), ("u4", None, None, None)], SCHEMAS["users"]))
+    bad_cats = t["categories"].unionByName(spark.createDataFrame(
+        [(6, "u9", "Misc", "other", "#1234567", None)], SCHEMAS["categories"]))
+    bad_jobs = t["jobs"].unionByName(spark.createDataFrame(
+        [(3, "u1", "Night", D("-1.00"), True, None)], SCHEMAS["jobs"]))
+    bad_shifts = t["shifts"].unionByName(spark.createDataFrame(
+        [(7, "u1", 99, fx.day("2024-03-01"), "9:00", "10:00", None, None)], SCHEMAS["shifts"]))
+    bad_budgets = t["budgets"].unionByName(spark.createDataFrame(
+        [(5, "u1", 1, D("1"), "2024-03", None), (6, "u1", 42, D("1"), "2024-03-01", None)], SCHEMAS["budgets"]))
+    tables = {"users": bad_users, "categories": bad_cats, "ledger_entries": t["ledger_entries"],
+              "budgets": bad_budgets, "jobs": bad_jobs, "shifts": bad_shifts}
+    got = {tuple(r) for r in quality.check_constraints(tables).collect()}
+    assert got == {
+        ("users", "u1", "primary_key", "uid"), ("users", "u1", "length", "display_name"),
+        ("users", "u4", "not_null", "email"), ("users", "u1@example.test", "unique", "email"),
+        ("categories", "6", "enum", "type"), ("categories", "6", "length", "color"),
+        ("categories", "6", "reference", "user_id"), ("jobs", "3", "rate", "hourly_rate"),
+        ("shifts", "7", "time", "clock_in"), ("shifts", "7", "time", "clock_out"),
+        ("shifts", "7", "reference", "job_id"),
+        ("budgets", "u1|1|2024-03", "unique", "user_id|category_id|month"),
+        ("budgets", "6", "reference", "category_id"), ("budgets", "6", "length", "month"),
+    }

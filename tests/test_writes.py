@@ -7,6 +7,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import requests as rq
 from ledgerloom.operators import writes
@@ -138,3 +139,31 @@ def test_delete_shifts(spark, setup):
     want = model.run(reqs, tables, "delete_shift")["delete_shift"]
     _compare(out.collect(), want, [])
     assert nxt.count() == t["shifts"].count() - sum(1 for r, _ in want.values() if r is None)
+
+
+def test_resolve_categories(spark, setup):
+    path, reqs, tables, parsed = setup
+    t = _spark_tables(spark, path)
+    got = {r["seq"]: (r["action"], r["matched_id"]) for r in writes.resolve_categories(parsed, t["categories"]).collect()}
+    want = {seq: (a, m) for seq, (a, m, _) in model.resolve(reqs, tables["categories"]).items()}
+    assert got == want
+
+
+def test_record_transactions(spark, setup):
+    path, reqs, tables, parsed = setup
+    t = _spark_tables(spark, path)
+    out, new_cats, new_rows = writes.record_transactions(parsed, t["categories"], 10**15, 10**15, 0)
+    got = {r["seq"]: (r["reason"], r["category_created"]) for r in out.collect()}
+    assert got == model.record(reqs, tables["categories"])
+    assert new_cats.select("user_id", F.lower("name")).distinct().count() == new_cats.count()
+
+
+def test_parse_requests(spark, setup):
+    path, reqs, tables, parsed = setup
+    got = {r["seq"]: r.asDict() for r in rq.parsed_view(parsed).collect()}
+    assert len(got) == len({r["seq"] for r in reqs})
+    for r in reqs:
+        want = model.parse_request(r)
+        row = got[r["seq"]]
+        for k, v in want.items():
+            assert (list(row[k]) if k == "body_keys" else row[k]) == v, (r["seq"], k, row[k], v)
