@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def max_id(table: DataFrame, column: str = "id") -> int:
@@ -16,15 +15,21 @@ def max_id(table: DataFrame, column: str = "id") -> int:
 def with_fresh_ids(rows: DataFrame, after: int, order: list[str | Column], column: str = "id") -> DataFrame:
     """Number ``rows`` after + 1, after + 2, ... in ``order``.
 
-    The rows are range-partitioned by ``order`` and numbered with
-    ``zipWithIndex``, which counts each partition first and then numbers
-    partitions in parallel: dense, deterministic ids without funnelling the
-    rows through one task.
+    The rows are range-partitioned by ``order`` and checkpointed, so the
+    partition of every row is fixed even if work is retried; each partition
+    then adds the row count of the partitions before it (a table with one row
+    per partition, safe to broadcast) to a row number inside the partition.
+    Dense, deterministic ids, computed in parallel and entirely in the JVM.
     """
-    ordered = rows.orderBy(*order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(column, T.LongType(), False)])
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], after + 1 + pair[1]))
-    return rows.sparkSession.createDataFrame(numbered, schema)
+    placed = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order)
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(column, (F.lit(after) + F.col("_offset") + F.row_number().over(inside)).cast("bigint"))
+            .drop("_part", "_offset"))
 
 
 def ids_from_seq(seq: Column, first_seq: int, after: int, per_request: int = 1, offset: Column | int = 0) -> Column:

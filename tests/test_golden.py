@@ -200,3 +200,12 @@ def test_check_constraints_reports_each_breach(spark, t):
         ("budgets", "u1|1|2024-03", "unique", "user_id|category_id|month"),
         ("budgets", "6", "reference", "category_id"), ("budgets", "6", "length", "month"),
     }
+
+
+def test_fresh_ids_are_dense_and_ordered(spark):
+    from ledgerloom.sources.ids import with_fresh_ids
+
+    rows = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("k"))
+    got = with_fresh_ids(rows, 100, ["k"], column="new_id").collect()
+    assert sorted(r["new_id"] for r in got) == list(range(101, 5101))
+    assert all(r["new_id"] == 101 + r["k"] for r in got)
