@@ -238,7 +238,7 @@ def activity_feed(recent: DataFrame, now) -> DataFrame:
     amount_text = F.concat(F.when(is_income, F.lit("+")).otherwise(F.lit("")),
                            F.col("amount").cast("string"))
     since = F.coalesce(F.col("created_at"), F.col("transaction_date").cast("timestamp_ntz"))
-    micros = F.unix_micros(cal.ts_lit(now).cast("timestamp")) - F.unix_micros(since.cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", since, cal.ts_lit(now))
     s = F.floor(micros / 1_000_000)
     days = F.floor(s / 86400)
     age = (F.when(s < 60, F.concat(s.cast("string"), F.lit(" sec ago")))

@@ -38,6 +38,11 @@ def cross_owner_references(ledger: DataFrame, categories: DataFrame) -> DataFram
             .select("id", "issue", "user_id", "category_id", "category_owner"))
 
 
+def epoch_micros(ts_ntz: Column) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp_ntz, without any time-zone conversion."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts_ntz)
+
+
 CONTENT = ["user_id", "type", "amount", "category_id", "description", "transaction_date"]
 
 
@@ -59,7 +64,7 @@ def double_posted_entries(ledger: DataFrame, gap_seconds: int = 60) -> DataFrame
     repeated = dated.groupBy(*CONTENT).count().filter(F.col("count") > 1).drop("count")
     entries = (join_null_safe(dated, repeated, CONTENT, "left_semi")
                .select("id", "created_at", *CONTENT,
-                       F.unix_micros(F.col("created_at").cast("timestamp")).alias("us"),
+                       epoch_micros(F.col("created_at")).alias("us"),
                        F.date_trunc("hour", F.col("created_at")).alias("_hour")))
     in_bucket = Window.partitionBy(*keys).orderBy("created_at", "id")
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -102,3 +102,37 @@ def test_live_budget_usage_equals_batch(spark, data_root, tmp_path):
 def test_file_stream_reads_single_file_table(spark, data_root):
     stream = file_stream(spark, folder(data_root, "sf0.001"), "change_log")
     assert stream.isStreaming
+
+
+def test_punch_pairs_across_batches(spark, tmp_path):
+    import datetime as dt
+    import json as js
+
+    from ledgerloom.sources.schemas import SCHEMAS
+
+    tables = str(tmp_path / "tables")
+    # Jobs, shifts and requests made up for the test.
+    spark.createDataFrame([(1, "u1", "Cafe", None, True, None), (2, "u1", "Depot", None, True, None)],
+                          SCHEMAS["jobs"]).write.parquet(f"{tables}/jobs.parquet")
+    spark.createDataFrame([(10, "u1", 1, dt.date(2025, 1, 2), "08:00:00", None, None, None)],
+                          SCHEMAS["shifts"]).write.parquet(f"{tables}/shifts.parquet")
+
+    def req(seq, method, path, user, body):
+        return (seq, dt.datetime(2025, 1, 3, 9, seq), method, path, user, js.dumps(body))
+
+    first = [req(1, "POST", "/api/shifts/clock-in", "u1", {"job_id": 1}),
+             req(2, "POST", "/api/shifts/clock-in", "u1", {"job_id": 1})]
+    second = [req(3, "PATCH", "/api/shifts/10/clock-out", "u1", {"clock_out": "17:00"}),
+              req(4, "PATCH", "/api/shifts/10/clock-out", "u1", {}),
+              req(5, "POST", "/api/shifts/clock-in", "u2", {"job_id": 1}),
+              req(6, "POST", "/api/shifts/clock-in", "u1", {"job_id": 2, "clock_in": "10:15"})]
+    feed = str(tmp_path / "feed")
+    for i, rows in enumerate((first, second)):
+        tmp = f"{feed}/_tmp{i}"
+        spark.createDataFrame(rows, SCHEMAS["api_requests"]).coalesce(1).write.parquet(tmp)
+        os.makedirs(f"{feed}/api_requests", exist_ok=True)
+        shutil.move(glob.glob(f"{tmp}/part-*.parquet")[0], f"{feed}/api_requests/part-{i}.parquet")
+    got = {r["pair_key"]: (r["status"], r["in_seq"], r["out_seq"], r["clock_in"], r["clock_out"])
+           for r in jobs.shift_punch_stream(spark, tables, state_dir=str(tmp_path / "state"), feed_dir=feed).collect()}
+    assert got == {1: ("closed", 1, 3, "09:01:00", "17:00:00"), 2: ("conflict", 2, None, "09:02:00", None),
+                   4: ("closed_existing", None, 4, None, "09:04:00"), 6: ("open", 6, None, "10:15:00", None)}
