@@ -16,3 +16,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
         cond = c if cond is None else cond & c
     joined = left.join(renamed, cond, how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_r_{k}" for k in keys])
+
+
+def with_group_values(df: DataFrame, keys: list[str], *aggs) -> DataFrame:
+    """Attach per-group aggregates to every row of the group.
+
+    The same result as an aggregate over ``Window.partitionBy(keys)``, but
+    computed as a grouped aggregation (partial aggregation before the
+    shuffle) joined back, so a very large group is never buffered in one
+    task.  Null keys form their own group, as in a window.
+    """
+    return join_null_safe(df, df.groupBy(*keys).agg(*aggs), keys, "left")

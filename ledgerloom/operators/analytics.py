@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import calendar as cal
-from ledgerloom.functions.joins import join_null_safe
+from ledgerloom.functions.joins import join_null_safe, with_group_values
 from ledgerloom.functions.text import normalize_name
 
 EXPENSE = "expense"
@@ -66,9 +66,8 @@ def exact_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     """
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     by_value = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.select(*keys, value, F.sum("_c").over(by_value).alias("_cum"),
-                           F.sum("_c").over(whole).alias("_n"))
+    ranked = with_group_values(counts, keys, F.sum("_c").alias("_n")).select(
+        *keys, value, F.sum("_c").over(by_value).alias("_cum"), "_n")
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
     return (ranked.groupBy(*keys)

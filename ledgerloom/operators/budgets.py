@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.ranking import bucketed_row_number, name_prefix
 from ledgerloom.functions.text import non_empty
 
 EXPENSE = "expense"
@@ -31,15 +32,15 @@ def budget_vs_actual(budgets: DataFrame, categories: DataFrame, ledger: DataFram
     """
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"),
                              "color")
-    order = Window.partitionBy("user_id").orderBy(F.col("month").desc(), F.col("category_name"),
-                                                  F.col("id"))
     zero = F.lit(0).cast("decimal(22,2)")
-    return (budgets.select("id", "user_id", "category_id", F.col("amount").alias("target"), "month")
+    rows = (budgets.select("id", "user_id", "category_id", F.col("amount").alias("target"), "month")
             .join(cats, "category_id", "inner")
             .join(monthly_category_spend(ledger), ["user_id", "category_id", "month"], "left")
             .select("user_id", "id", "target", "month", "category_name", "color",
-                    F.coalesce("spent", zero).alias("current"),
-                    F.row_number().over(order).alias("position")))
+                    F.coalesce("spent", zero).alias("current")))
+    return bucketed_row_number(rows, ["user_id"], F.col("month"),
+                               [F.col("month").desc(), F.col("category_name"), F.col("id")],
+                               descending_buckets=True)
 
 
 def budget_alerts(budget_rows: DataFrame, near_ratio: Decimal | float | str = Decimal("0.8")) -> DataFrame:
@@ -60,9 +61,9 @@ def list_categories(categories: DataFrame, type_filter: str | None = None) -> Da
     cats = categories
     if type_filter is not None:
         cats = cats.filter(F.lower("type") == type_filter.lower())
-    order = Window.partitionBy("user_id").orderBy("name", "id")
-    return cats.select("user_id", "id", "name", "type", "color", "created_at",
-                       F.row_number().over(order).alias("position"))
+    return bucketed_row_number(cats.select("user_id", "id", "name", "type", "color", "created_at"),
+                               ["user_id"], name_prefix("name"), [F.col("name"), F.col("id")],
+                               descending_buckets=False)
 
 
 def category_choices(users: DataFrame, categories: DataFrame, templates: DataFrame) -> DataFrame:
@@ -74,11 +75,10 @@ def category_choices(users: DataFrame, categories: DataFrame, templates: DataFra
     combined list.
     """
     uids = users.select(F.col("uid").alias("user_id"))
-    own = (categories.filter(F.lower("type") == EXPENSE)
-           .join(uids, "user_id", "left_semi")
-           .select("user_id", "name",
-                   F.row_number().over(Window.partitionBy("user_id").orderBy("name", "id"))
-                   .alias("position"), F.lit("own").alias("source")))
+    own = bucketed_row_number(
+        categories.filter(F.lower("type") == EXPENSE).join(uids, "user_id", "left_semi").select("user_id", "id", "name"),
+        ["user_id"], name_prefix("name"), [F.col("name"), F.col("id")], descending_buckets=False
+    ).select("user_id", "name", "position", F.lit("own").alias("source"))
     own_count = own.groupBy("user_id").agg(F.count(F.lit(1)).alias("own_count"))
     presets = (templates.filter(F.col("kind") == "preset")
                .select("name", F.row_number().over(Window.orderBy("ordinal")).alias("rank")))
@@ -92,10 +92,10 @@ def category_choices(users: DataFrame, categories: DataFrame, templates: DataFra
 
 def list_jobs(jobs: DataFrame) -> DataFrame:
     """Each user's jobs, newest first (null created_at first, ties by larger id)."""
-    order = Window.partitionBy("user_id").orderBy(F.col("created_at").desc_nulls_first(),
-                                                  F.col("id").desc())
-    return jobs.select("user_id", "id", "name", "hourly_rate", "is_active", "created_at",
-                       F.row_number().over(order).alias("position"))
+    return bucketed_row_number(jobs.select("user_id", "id", "name", "hourly_rate", "is_active", "created_at"),
+                               ["user_id"], F.to_date("created_at"),
+                               [F.col("created_at").desc_nulls_first(), F.col("id").desc()],
+                               descending_buckets=True, null_bucket_first=True)
 
 
 def user_profiles(users: DataFrame, requested_ids: DataFrame) -> DataFrame:

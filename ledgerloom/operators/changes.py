@@ -3,10 +3,11 @@ snapshots."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.functions.joins import with_group_values
 from ledgerloom.sources.schemas import SCHEMAS
 
 # Source table names of the feed and the snapshot table each one maintains.
@@ -37,18 +38,18 @@ def merge_changes(snapshot: DataFrame, changes: DataFrame, key: str = "id") -> D
     """
     columns = [f for f in snapshot.schema.fields if f.name != key]
     order = F.struct("ts", "id")
-    last_delete = F.max(F.when(F.col("op") == "DELETE", order)).over(Window.partitionBy("key"))
-    live = (changes.withColumn("_last_delete", last_delete)
-            .filter(F.col("_last_delete").isNull() | (order > F.col("_last_delete"))))
+    with_deletes = with_group_values(changes, ["key"], F.max(F.when(F.col("op") == "DELETE", order))
+                                     .alias("_last_delete"))
+    live = with_deletes.filter(F.col("_last_delete").isNull() | (order > F.col("_last_delete")))
     aggs = [F.max(F.struct("ts", "id", "op")).alias("_last"), F.max(F.col("_last_delete")).alias("_deleted")]
     for f in columns:
         path = f"$.{f.name}"
         present = F.col("op").isin("INSERT", "UPDATE") & F.expr(f"variant_get(v, '{path}')").isNotNull()
         value = F.expr(f"try_variant_get(v, '{path}', '{_variant_type(f.dataType)}')")
         aggs.append(F.max(F.when(present, F.struct("ts", "id", value.alias("value")))).alias(f"_c_{f.name}"))
-    per_key = (changes.withColumn("_last_delete", last_delete)
-               .groupBy("key").agg(F.max(F.struct("ts", "id", "op")).alias("_last"),
-                                   F.max("_last_delete").alias("_deleted"))
+    per_key = (changes.groupBy("key")
+               .agg(F.max(F.struct("ts", "id", "op")).alias("_last"),
+                    F.max(F.when(F.col("op") == "DELETE", order)).alias("_deleted"))
                .join(live.groupBy("key").agg(*aggs[2:]), "key", "left"))
     snap = snapshot.select(F.col(key).alias("key"), *[F.col(f.name).alias(f"_s_{f.name}") for f in columns],
                            F.lit(True).alias("_in_snapshot"))

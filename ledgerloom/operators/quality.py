@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.joins import join_null_safe
+from ledgerloom.functions.joins import join_null_safe, with_group_values
 from ledgerloom.functions.text import normalize_name
 
 TYPES = ("income", "expense")
@@ -15,11 +15,10 @@ TYPES = ("income", "expense")
 def category_merge_map(categories: DataFrame) -> DataFrame:
     """Each category mapped to the smallest id among the same user's
     categories of the same type and normalised name."""
-    group = Window.partitionBy("user_id", "type", "normalized_name")
-    return (categories.withColumn("normalized_name", normalize_name(F.col("name")))
-            .select("id", "user_id", "normalized_name",
-                    F.min("id").over(group).alias("canonical_id"),
-                    F.count(F.lit(1)).over(group).alias("group_size")))
+    named = categories.withColumn("normalized_name", normalize_name(F.col("name")))
+    return (with_group_values(named, ["user_id", "type", "normalized_name"],
+                              F.min("id").alias("canonical_id"), F.count(F.lit(1)).alias("group_size"))
+            .select("id", "user_id", "normalized_name", "canonical_id", "group_size"))
 
 
 def cross_owner_references(ledger: DataFrame, categories: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import calendar as cal
 from ledgerloom.functions import clock
+from ledgerloom.functions.joins import with_group_values
 from ledgerloom.functions.text import normalize_name, strip_ws
 from ledgerloom.operators.ledger import EXPENSE, INCOME, signed_amount
 from ledgerloom.operators.payroll import priced_shifts, shifts_in_month
@@ -69,11 +70,10 @@ def silver_budgets(budgets: DataFrame) -> tuple[DataFrame, DataFrame]:
     becomes a date; two readable budgets of one user, category and month are
     flagged as duplicate keys."""
     parsed = budgets.withColumn("month_start", cal.parse_month_text(F.col("month")))
-    key = Window.partitionBy("user_id", "category_id", "month_start")
-    good = (parsed.filter(F.col("month_start").isNotNull())
-            .select("id", "user_id", "category_id", "amount", "month_start",
-                    F.col("month").alias("month_text"),
-                    (F.count(F.lit(1)).over(key) > 1).alias("duplicate_key")))
+    readable = with_group_values(parsed.filter(F.col("month_start").isNotNull()),
+                                 ["user_id", "category_id", "month_start"], F.count(F.lit(1)).alias("_same_key"))
+    good = readable.select("id", "user_id", "category_id", "amount", "month_start",
+                           F.col("month").alias("month_text"), (F.col("_same_key") > 1).alias("duplicate_key"))
     bad = _quarantine(parsed.filter(F.col("month_start").isNull()).drop("month_start"), "bad_month")
     return good, bad
 
