@@ -316,7 +316,7 @@ def expand_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataF
     return recurring.expand_recurring(Tables(spark, tables_dir).recurring_txns, as_of)
 
 
-def post_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def post_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF, ledger_append_dir: str | None = None) -> DataFrame:
     """Append due, not yet posted occurrences to a new ledger snapshot (fresh
     ids, transaction_date = due date) and publish recurring_txns with every
     schedule advanced past ``as_of``."""
@@ -328,7 +328,7 @@ def post_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFra
     appended = entries.select(F.col("entry_id").alias("id"), "user_id", "category_id", "amount", "description",
                               "type", F.col("due_date").alias("transaction_date"),
                               F.col("due_date").cast("timestamp_ntz").alias("created_at"))
-    out.append("ledger_entries", appended)
+    out.append("ledger_entries", appended, ledger_append_dir)
     out.write("recurring_txns", next_recurring)
     return summary
 
@@ -401,7 +401,7 @@ def bronze_snapshot(spark: SparkSession, tables_dir: str, ingest_date=INGEST_DAT
 
 
 def salary_to_income(spark: SparkSession, tables_dir: str, month: str = MONTH, as_of=AS_OF,
-                     appended_paths: tuple[str, ...] = ()) -> DataFrame:
+                     appended_paths: tuple[str, ...] = (), ledger_append_dir: str | None = None) -> DataFrame:
     """Post the month's positive payouts as income once: candidates already
     in the ledger (same user, income, same description) are skipped; the rest
     are appended to the ledger with fresh ids.  ``appended_paths`` name rows
@@ -417,7 +417,7 @@ def salary_to_income(spark: SparkSession, tables_dir: str, month: str = MONTH, a
     rows = numbered.select("id", "user_id", "category_id", F.col("amount").cast("decimal(12,2)").alias("amount"),
                            "description", "type", "transaction_date",
                            cal_day_start(as_of).alias("created_at"))
-    out.append("ledger_entries", rows)
+    out.append("ledger_entries", rows, ledger_append_dir)
     return new.select("dedupe_key", "user_id", "amount", "description", "transaction_date")
 
 
@@ -457,11 +457,11 @@ def _write_job(spark: SparkSession, tables_dir: str, name: str):
     return t, out, parsed, _first_seq(parsed)
 
 
-def add_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def add_transactions(spark: SparkSession, tables_dir: str, ledger_append_dir: str | None = None) -> DataFrame:
     t, out, parsed, first = _write_job(spark, tables_dir, "add_transactions")
     outcomes, new = writes.add_transactions(parsed, t.categories, max_id(t.ledger_entries), first)
     outcomes = out.write("outcomes", outcomes)
-    out.append("ledger_entries", new)
+    out.append("ledger_entries", new, ledger_append_dir)
     out.write("rejected", outcomes.filter(F.col("status") == "rejected"))
     return outcomes
 
@@ -482,7 +482,7 @@ def resolve_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved.select("seq", "user_id", "typed", "action", "matched_id")
 
 
-def record_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_transactions(spark: SparkSession, tables_dir: str, ledger_append_dir: str | None = None) -> DataFrame:
     """Resolve typed category names, validate and append entries; the new
     categories and ledger snapshots are published together."""
     t, out, parsed, first = _write_job(spark, tables_dir, "record_transactions")
@@ -490,7 +490,7 @@ def record_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
         parsed, t.categories, max_id(t.categories), max_id(t.ledger_entries), first)
     outcomes = out.write("outcomes", outcomes)
     out.append("categories", new_cats)
-    out.append("ledger_entries", new_rows)
+    out.append("ledger_entries", new_rows, ledger_append_dir)
     out.write("rejected", outcomes.filter(F.col("status") == "rejected"))
     publish_marker(spark, out.root)
     return outcomes
