@@ -88,3 +88,20 @@ def post_recurring(recurring: DataFrame, ledger: DataFrame, as_of) -> tuple[Data
                   .withColumn("next_due_date", F.coalesce("_next", "next_due_date")).drop("_next")
                   .select(*recurring.columns))
     return summary, new.select("id", "due_date", "user_id", "category_id", "amount", "type", "description"), next_table
+
+
+def upcoming_recurring(recurring: DataFrame, as_of, months: int = 1) -> DataFrame:
+    """Cash-flow outlook: per user, the recurring occurrences due after
+    ``as_of`` and up to ``months`` calendar months later, with projected
+    income and expenses and the first due date."""
+    as_of = cal.as_date(as_of)
+    until = cal.add_months(as_of, months)
+    ahead = expand_recurring(recurring, until).filter(F.col("due_date") > F.lit(as_of))
+    zero = F.lit(0)
+    return (ahead.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("occurrences"),
+                 F.sum(F.when(F.col("type") == "income", F.col("amount")).otherwise(zero))
+                 .cast("decimal(22,2)").alias("projected_income"),
+                 F.sum(F.when(F.col("type") == "expense", F.col("amount")).otherwise(zero))
+                 .cast("decimal(22,2)").alias("projected_expenses"),
+                 F.min("due_date").alias("first_due")))

@@ -261,3 +261,17 @@ def monthly_statement(users: DataFrame, ledger: DataFrame, categories: DataFrame
                     F.coalesce("budgets_over", zero).cast("bigint").alias("budgets_over"),
                     F.coalesce("shift_hours", zero).cast("decimal(14,2)").alias("shift_hours"),
                     F.coalesce("shift_earnings", zero).cast("decimal(25,2)").alias("shift_earnings")))
+
+
+def budget_month_close(budgets: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per user and budget month (readable month text only): budgets met and
+    exceeded, and the unspent and overspent totals, from the budget mart."""
+    mart = mart_budget_vs_actual(budgets, ledger).filter(F.col("valid_month"))
+    zero = F.lit(0)
+    return (mart.groupBy("user_id", "month_start")
+            .agg(F.count(F.lit(1)).alias("budgets"),
+                 F.sum(F.when(F.col("actual") <= F.col("target"), 1).otherwise(0)).cast("bigint").alias("met"),
+                 F.sum(F.when(F.col("actual") > F.col("target"), 1).otherwise(0)).cast("bigint").alias("exceeded"),
+                 F.sum(F.greatest(F.col("target") - F.col("actual"), zero)).cast("decimal(23,2)").alias("unspent"),
+                 F.sum(F.greatest(F.col("actual") - F.col("target"), zero)).cast("decimal(23,2)")
+                 .alias("overspent")))

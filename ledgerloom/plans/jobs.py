@@ -687,3 +687,12 @@ def shift_punch_stream(spark: SparkSession, tables_dir: str, state_dir: str | No
     t = Tables(spark, tables_dir)
     feed = file_stream(spark, feed_dir or tables_dir, "api_requests")
     return punches.punch_stream(spark, feed, t.jobs, t.shifts, _stream_state(spark, "shift_punch_stream", state_dir))
+
+
+def upcoming_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF, months: int = 1) -> DataFrame:
+    return recurring.upcoming_recurring(Tables(spark, tables_dir).recurring_txns, as_of, months)
+
+
+def budget_month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return warehouse.budget_month_close(t.budgets, t.ledger_entries)
