@@ -20,6 +20,20 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1
     return reader.parquet(f"{folder.rstrip('/')}/{table}")
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state (dedupe keys, open punches, running totals) in the
+    RocksDB state store, on local disk rather than executor memory, unless
+    the session already chose a provider."""
+    current = spark.conf.get(STATE_PROVIDER_KEY, DEFAULT_PROVIDER)
+    if current == DEFAULT_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything and stop."""
     query.awaitTermination()

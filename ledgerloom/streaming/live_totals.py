@@ -4,8 +4,8 @@ A plain Structured Streaming aggregation: redelivered records are dropped by
 change id (state keyed by id, so a copy arriving much later is still
 recognised), the rest are summed per (user, day) in update mode, and each
 micro-batch upserts the changed rows into the totals table.  No watermark is
-set, because a late record must still correct its day; with the RocksDB
-state store the id and group state live on disk, not in executor memory.
+set, because a late record must still correct its day; the RocksDB state
+store keeps the id and group state on disk, not in executor memory.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.streaming.common import BatchVersions, run_until_caught_up
+from ledgerloom.streaming.common import BatchVersions, prefer_disk_state, run_until_caught_up
 
 
 def inserted_records(feed: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ def daily_totals(records: DataFrame) -> DataFrame:
 
 def live_totals(spark: SparkSession, feed: DataFrame, state_dir: str) -> DataFrame:
     """Run until caught up and return the totals table."""
+    prefer_disk_state(spark)
     root = state_dir.rstrip("/")
     table = BatchVersions(spark, f"{root}/totals")
     keys = ["user_id", "day"]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerloom.operators import requests as rq
-from ledgerloom.streaming.common import BatchVersions, run_until_caught_up
+from ledgerloom.streaming.common import BatchVersions, prefer_disk_state, run_until_caught_up
 
 PAIR_SCHEMA = ("user_id string, job_id long, pair_key long, in_seq long, out_seq long, shift_id long, "
                "shift_date date, clock_in string, clock_out string, status string")
@@ -85,6 +85,7 @@ def pair_punches(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 def punch_stream(spark: SparkSession, requests: DataFrame, jobs: DataFrame, shifts: DataFrame,
                  state_dir: str) -> DataFrame:
     """Run until caught up; returns the punch table (one row per pair)."""
+    prefer_disk_state(spark)
     root = state_dir.rstrip("/")
     table = BatchVersions(spark, f"{root}/pairs")
     events = punch_events(requests.dropDuplicates(["seq"]), jobs, shifts)
