@@ -28,7 +28,7 @@ LONG_TEXT = 50_000
 # A space between two visible characters always opens a new match.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 # Unicode white space, as \s of the split pattern sees it.
-_WHITE_RUN = re.compile(r"[\t-\r \x85\xa0  -     　]{10000,}")
+_WHITE_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def read_ranks(path: str | None = None) -> bytes:
