@@ -9,6 +9,7 @@ are the same as for the uncut text.  Null texts count as empty.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -105,3 +106,26 @@ def decode(ids: Column, rank_file: bytes) -> Column:
             yield pd.Series([None if one is None else bpe.decode(one.tolist()) for one in lists], dtype=object)
 
     return raw(ids)
+
+
+def round_trip_digests(text: Column, rank_file: bytes) -> Column:
+    """Encode each text, decode the ids, and keep digests of both.
+
+    Returns a struct of n_tokens, ids_sha256 (of the decimal ids joined by one
+    space) and decoded_sha256 (of the decoded bytes).  One document's ids are
+    held at a time, so a batch needs little more memory than its texts.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = shared_bpe(rank_file)
+
+        def row(one: str | None) -> tuple[int, str, str]:
+            ids = bpe.encode(one).tolist()
+            return (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                    hashlib.sha256(bpe.decode(ids)).hexdigest())
+
+        for texts in batches:
+            yield pd.DataFrame([row(one) for one in texts], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(text)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, packing
+from ledgerloom.llm import byte_bpe, language_id, packing
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,13 +20,9 @@ def encode_documents(spark: SparkSession, tables_dir: str, rank_path: str | None
     """Encode every text, decode the ids, and report digests of both, so that
     a corpus can be compared with another encoder's output without its texts."""
     ranks = byte_bpe.read_ranks(rank_path)
-    encoded = documents(spark, tables_dir).select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("*", byte_bpe.decode(F.col("ids"), ranks).alias("decoded"))
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return (documents(spark, tables_dir)
+            .select("doc_id", byte_bpe.round_trip_digests(F.col("text"), ranks).alias("digests"))
+            .select("doc_id", "digests.*"))
 
 
 def pack_documents(spark: SparkSession, tables_dir: str, rank_path: str | None = None) -> DataFrame:
@@ -34,3 +30,13 @@ def pack_documents(spark: SparkSession, tables_dir: str, rank_path: str | None =
     packed = packing.pack(documents(spark, tables_dir), byte_bpe.read_ranks(rank_path))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of every text; a quarter of the documents, chosen
+    by a checksum of doc_id, is held out of training to measure accuracy."""
+    docs = documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    prototypes = language_id.train(docs.where(~F.coalesce(held_out, F.lit(False))))
+    return (docs.select("doc_id", held_out.alias("held_out"), language_id.predict(F.col("text"), prototypes).alias("p"))
+            .select("doc_id", "held_out", "p.*"))

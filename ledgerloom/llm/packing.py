@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_bpe import shared_bpe
 
-PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
+PIECES = "doc_id string, start long, length long, ids binary, doc_tokens long"
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -52,11 +52,12 @@ def pack(docs: DataFrame, rank_file: bytes, longest: int = 2048, end_id: int = 1
                 for length in piece_lengths(len(ids), longest):
                     rows.append((doc_id, start, length, ids[start:start + length].tobytes(), len(ids)))
                     start += length
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Ids travel as text: pandas would turn a column of numbers with nulls into floats.
+    return (docs.select(F.col("doc_id").cast("string"), "text")
             .mapInPandas(cut, PIECES)
+            .withColumn("doc_id", F.col("doc_id").cast("long"))
             .select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
 
 

@@ -55,6 +55,10 @@ def test_round_trip_in_spark(spark, ranks):
     rows = encoded.select("*", byte_bpe.decode(F.col("ids"), ranks).alias("raw")).collect()
     assert len(rows) == len(ODD_TEXTS)
     assert all(bytes(row.raw) == (row.text or "").encode() for row in rows)
+    digests = docs.select("doc_id", byte_bpe.round_trip_digests(F.col("text"), ranks).alias("d")).select("doc_id", "d.*")
+    expected = encoded.select("doc_id", F.size("ids").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256),
+                              F.sha2(F.coalesce("text", F.lit("")), 256))
+    assert sorted(map(tuple, digests.collect())) == sorted(map(tuple, expected.collect()))
     assert docs.limit(0).select(byte_bpe.encode(F.col("text"), ranks)).count() == 0
 
 
