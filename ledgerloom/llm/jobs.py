@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, language_id, packing
+from ledgerloom.llm import byte_bpe, language_id, packing, simhash
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,3 +40,8 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prototypes = language_id.train(docs.where(~F.coalesce(held_out, F.lit(False))))
     return (docs.select("doc_id", held_out.alias("held_out"), language_id.predict(F.col("text"), prototypes).alias("p"))
             .select("doc_id", "held_out", "p.*"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose fingerprints of 3-word shingles are within 2 bits."""
+    return simhash.near_duplicates(documents(spark, tables_dir), shingle_words=3, max_bits=2)
