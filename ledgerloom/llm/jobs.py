@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, language_id, packing, simhash
+from ledgerloom.llm import byte_bpe, language_id, line_chunks, packing, quality_rules, simhash
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,3 +45,14 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose fingerprints of 3-word shingles are within 2 bits."""
     return simhash.near_duplicates(documents(spark, tables_dir), shingle_words=3, max_bits=2)
+
+
+def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document, and whether it passes the quality rules."""
+    return quality_rules.judge(documents(spark, tables_dir).select("doc_id", "text", "source")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "left")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the chunks of lines that an earlier document has."""
+    return line_chunks.remove_repeated_chunks(documents(spark, tables_dir).select("doc_id", "text"))
