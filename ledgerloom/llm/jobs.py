@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, language_id, line_chunks, packing, quality_rules, simhash
+from ledgerloom.llm import byte_bpe, katz, language_id, line_chunks, packing, quality_rules, secret_scan, simhash, syncmers
+from ledgerloom.session import new_run_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +57,42 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the chunks of lines that an earlier document has."""
     return line_chunks.remove_repeated_chunks(documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document, and compare it with a half-replaced text and with the next document.
+
+    The edited text ends in the beginning of the next document, so its
+    likeness shows how well fingerprints survive the loss of half a text.
+    """
+    docs = documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    followed = syncmers.with_next(syncmers.with_anchors(docs, "text", "anchors"), ["text", "anchors"],
+                                  int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = F.length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
+    marked = syncmers.with_anchors(followed.select("doc_id", "anchors", "next_anchors", size.cast("long").alias("n_chars"),
+                                                   edited.alias("edited")), "edited", "edited_anchors")
+    own = F.col("anchors")
+    return marked.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), syncmers.as_text(own).alias("fingerprint"),
+                         syncmers.as_text(F.col("edited_anchors")).alias("edited_fingerprint"),
+                         syncmers.likeness(own, F.col("edited_anchors")).alias("near_edited"),
+                         syncmers.likeness(own, F.col("next_anchors")).alias("near_next"))
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of secrets in every document: counts by known form, and all spans as text."""
+    found = secret_scan.scan(documents(spark, tables_dir).select("doc_id", "text"))
+    counts = [F.size(F.filter("known", lambda span, i=i: span["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(secret_scan.KNOWN)]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.told(F.col("known")), 256).alias("base_sha256"),
+                        secret_scan.told(F.col("spans")).alias("spans"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every text by a backoff model, and by word frequencies alone; a
+    tenth of the documents, chosen by a checksum of doc_id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = documents(spark, tables_dir).select("doc_id", "text", held_out.alias("held_out"))
+    model = katz.train(docs.where(~F.coalesce("held_out", F.lit(False))), new_run_dir(spark, "katz"))
+    return katz.score(docs, model)

@@ -103,7 +103,10 @@ def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20, min
         shared = F.broadcast(shared)
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "left", "base_failed", "kept"]
     own = [name for name in docs.columns if name not in added]
-    joined = (measure(docs.select(*own, F.coalesce("source", F.lit("")).alias("_host")))
+    # A number that no filter can pass: else one on ``kept`` would move below the
+    # measures and work them out anew for every word.
+    measured = measure(docs.select(*own, F.coalesce("source", F.lit("")).alias("_host"))).withColumn("_row", F.monotonically_increasing_id())
+    joined = (measured
               .join(shared.withColumnsRenamed({"host": "_host", "shared": "_shared"}), "_host", "left"))
     lines = F.transform(_lines(F.col("text")), lambda line: F.struct(
         F.length(line).alias("size"), F.array_contains("_shared", _normalised(line)).alias("shared")))
@@ -114,5 +117,5 @@ def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20, min
     left = F.when(F.col("_shared").isNull() | F.col("text").isNull(), 1.0).otherwise(
         F.coalesce(F.try_divide(chars(F.filter(lines, lambda line: ~line["shared"])), chars(lines)), F.lit(1.0)))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (joined.select(*own, *added[:5], left.alias("left"), failed.alias("base_failed"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("left") >= min_left)))
+    return (joined.select(*own, *added[:5], left.alias("left"), failed.alias("base_failed"), "_row")
+            .withColumn("kept", ~F.col("base_failed") & (F.col("left") >= min_left) & (F.col("_row") >= 0)).drop("_row"))

@@ -116,6 +116,13 @@ def near_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     return postings.mapInPandas(linked, "one long, other long")
 
 
+def _roots(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Add root, the same for all connected fingerprints, to rows with distinct ``bits``."""
+    roots = connected_components(near_links(distinct.select("bits"), max_bits))
+    return (distinct.join(roots, F.col("bits") == F.col("node"), "left")
+            .select(*distinct.columns, F.coalesce("root", "bits").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Group documents whose fingerprints are connected by steps of at most ``max_bits``.
 
@@ -127,11 +134,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     marked = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("bits")).checkpoint()
     # Copies share a fingerprint: from here on each counts once.
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(distinct.select("bits"), max_bits))
-    grouped = (distinct.join(roots, F.col("bits") == F.col("node"), "left")
-               .select("bits", "first_id", F.coalesce("root", "bits").alias("root")))
+    grouped = _roots(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), max_bits)
     least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(least, "root").select("bits", "component_id")
     return marked.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: each group keeps that with the smallest doc_id.
+
+    Groups are those of ``near_duplicates``.  A null doc_id counts as smallest;
+    of rows with equal ids, that with the smallest hash of its text stays, and
+    of repeated rows one.  All columns are kept.
+    """
+    key = [F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id"), F.xxhash64("text").alias("_copy")]
+    marked = docs.select(*key, fingerprint(F.col("text"), shingle_words).alias("bits"))
+    distinct = marked.groupBy("bits").agg(F.min(F.struct("_id", "_copy")).alias("first")).checkpoint()
+    first = _roots(distinct, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    return docs.select("*", *key).join(first, ["_id", "_copy"], "left_semi").dropDuplicates(["_id", "_copy"]).select(*docs.columns)

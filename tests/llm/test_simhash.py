@@ -86,6 +86,9 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = [(row.doc_id, row.component_id) for row in simhash.near_duplicates(docs).collect()]
     assert sorted(rows, key=str) == sorted([(5, 3), (5, 3), (None, 3), (None, None), (3, 3)], key=str)
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+    kept = simhash.keep_one_of_each(docs.where("doc_id is not null or text like 'other%'")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, "A B C"), (None, "other words here now")], key=str)
+    assert simhash.keep_one_of_each(docs.where("doc_id = 5")).count() == 1
 
 
 def test_long_chains_connect(spark):
