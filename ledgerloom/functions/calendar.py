@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'yyyy-M' or 'yyyy-MM' month text with a month number 1-12, nothing else.
-MONTH_TEXT_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])$"
+MONTH_TEXT_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])\z"
 
 
 def as_date(value) -> dt.date:

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid clock reading: 'HH:mm' or 'HH:mm:ss', 00:00 to 23:59:59.
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:[0-5][0-9])?$"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:[0-5][0-9])?\z"
 MINUTES_PER_DAY = 1440
 
 

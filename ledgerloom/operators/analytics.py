@@ -149,10 +149,15 @@ def category_spikes(ledger: DataFrame, window: int = 3, sigmas: float = 2.0) ->
         "amount", F.coalesce("amount", F.lit(0).cast("decimal(22,2)")))
     prev = Window.partitionBy(*keys).orderBy("month_start").rowsBetween(-window, -1)
     x = F.col("amount").cast("double")
+    # Compared in whole cents, multiplied out, as means and roots of doubles are inexact.
+    cents = (F.col("amount") * 100).cast("decimal(18,0)")
+    total = F.sum(cents).over(prev).cast("decimal(18,0)")
+    above = (cents * window - total).cast("decimal(18,0)")
+    spread = (F.sum(cents * cents).over(prev) * window - total * total).cast("decimal(38,0)")
     stats = filled.select("*", F.count(F.lit(1)).over(prev).alias("k"), F.avg(x).over(prev).alias("trailing_mean"),
-                          F.stddev_pop(x).over(prev).alias("trailing_std"))
-    return (stats.filter((F.col("k") == window) & (F.col("amount") > 0)
-                         & (x > F.col("trailing_mean") + F.lit(sigmas) * F.col("trailing_std")))
+                          F.stddev_pop(x).over(prev).alias("trailing_std"),
+                          ((above > 0) & (above * above * 100 > spread * int(100 * sigmas * sigmas))).alias("spike"))
+    return (stats.filter((F.col("k") == window) & (F.col("amount") > 0) & F.col("spike"))
             .select("user_id", "category_id", "month_start", "amount", "trailing_mean", "trailing_std"))
 
 

@@ -126,7 +126,7 @@ MAX_LENGTH = {
     "budgets": {"month": 7},
     "jobs": {"name": 150},
 }
-STRICT_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+STRICT_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:

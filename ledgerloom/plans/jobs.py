@@ -388,14 +388,13 @@ def bronze_snapshot(spark: SparkSession, tables_dir: str, ingest_date=INGEST_DAT
     that date's partition."""
     t = Tables(spark, tables_dir)
     root = (bronze_dir or f"{checkpoint_root(spark)}/ledgerloom/bronze").rstrip("/")
-    day = F.lit(dt.date.fromisoformat(str(ingest_date)))
+    day = dt.date.fromisoformat(str(ingest_date))
     rows = []
     for name in APP_TABLES:
-        path = f"{root}/{name}"
-        (getattr(t, name).withColumn("ingest_date", day).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(path))
-        count = spark.read.parquet(path).filter(F.col("ingest_date") == day).count()
-        rows.append((name, dt.date.fromisoformat(str(ingest_date)), count))
+        # The date's own folder: also a table that is empty now replaces its earlier copy.
+        path = f"{root}/{name}/ingest_date={day}"
+        getattr(t, name).write.mode("overwrite").parquet(path)
+        rows.append((name, day, spark.read.parquet(path).count()))
     return (spark.createDataFrame(rows, "table_name string, ingest_date date, rows bigint")
             .withColumn("check_ok", F.col("rows") > 0))
 

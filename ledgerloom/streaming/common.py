@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.session import path_exists
+from ledgerloom.session import is_folder, path_exists
 from ledgerloom.sources.schemas import SCHEMAS
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``<table>.parquet``
-    or a ``<table>`` folder of part files) in arrival order, a bounded number
-    of files per micro-batch."""
+    """Stream the Parquet files of ``table`` in ``folder`` in arrival order, a
+    bounded number of files per micro-batch.  The table is one file
+    ``<table>.parquet``, or a folder of part files named so or ``<table>``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
-    if path_exists(spark, f"{folder.rstrip('/')}/{table}.parquet"):
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    if path_exists(spark, path):
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
     return reader.parquet(f"{folder.rstrip('/')}/{table}")
 
