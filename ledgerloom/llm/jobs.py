@@ -94,5 +94,4 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     tenth of the documents, chosen by a checksum of doc_id, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     docs = documents(spark, tables_dir).select("doc_id", "text", held_out.alias("held_out"))
-    model = katz.train(docs.where(~F.coalesce("held_out", F.lit(False))), new_run_dir(spark, "katz"))
-    return katz.score(docs, model)
+    return katz.score(docs, ~F.coalesce("held_out", F.lit(False)), new_run_dir(spark, "katz"))
