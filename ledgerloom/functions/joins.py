@@ -27,3 +27,10 @@ def with_group_values(df: DataFrame, keys: list[str], *aggs) -> DataFrame:
     task.  Null keys form their own group, as in a window.
     """
     return join_null_safe(df, df.groupBy(*keys).agg(*aggs), keys, "left")
+
+
+def left_join_known(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key``.  Rows without a key match nothing, so they stay
+    out of the shuffle, where all of them would meet in one task."""
+    joined = left.filter(F.col(key).isNotNull()).join(right, key, "left")
+    return joined.unionByName(left.filter(F.col(key).isNull()), allowMissingColumns=True)

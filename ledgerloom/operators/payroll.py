@@ -128,19 +128,23 @@ def latest_shifts(jobs: DataFrame, shifts: DataFrame, month: str) -> DataFrame:
                     F.when(F.col("s").isNotNull(), F.col("s.clock_out").isNull()).alias("is_open")))
 
 
+def salary_descriptions(month: str) -> list[str]:
+    """What the salaries of both halves of ``month`` are called in the ledger."""
+    start, end = cal.month_bounds(month)
+    return [f"Salary received {EM_DASH} {start:%b} {days} {start.year}" for days in (f"1{EN_DASH}15", f"16{EN_DASH}{end.day}")]
+
+
 def salary_entries(payouts: DataFrame, month: str, as_of) -> DataFrame:
     """Each positive payout of ``month`` as an uncategorised income entry dated
     ``as_of``, labelled with the payout's own month, with a rerun-safe key."""
-    start, end = cal.month_bounds(month)
-    abbr = f"{start:%b}"
+    first, second = salary_descriptions(month)
     halves = payouts.select(
         "user_id",
         F.explode(F.array(
             F.struct(F.lit(1).alias("half"), F.col("payout_on_16th").alias("amount"),
-                     F.lit(f"Salary received {EM_DASH} {abbr} 1{EN_DASH}15 {start.year}").alias("description")),
+                     F.lit(first).alias("description")),
             F.struct(F.lit(2).alias("half"), F.col("payout_on_1st_next_month").alias("amount"),
-                     F.lit(f"Salary received {EM_DASH} {abbr} 16{EN_DASH}{end.day} {start.year}")
-                     .alias("description")))).alias("p"))
+                     F.lit(second).alias("description")))).alias("p"))
     return (halves.filter(F.col("p.amount") > 0)
             .select(F.concat_ws("|", F.col("user_id"), F.lit(month), F.col("p.half").cast("string"))
                     .alias("dedupe_key"),
@@ -150,10 +154,10 @@ def salary_entries(payouts: DataFrame, month: str, as_of) -> DataFrame:
                     F.col("p.description").alias("description")))
 
 
-def unposted_salary(entries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Salary entries not yet in the ledger: same user, type income and the
-    exact same description means it was posted before."""
-    posted = (ledger.filter(F.col("type") == "income")
+def unposted_salary(entries: DataFrame, ledger: DataFrame, month: str) -> DataFrame:
+    """Salary entries of ``month`` not yet in the ledger: same user, type income
+    and the exact same description means it was posted before."""
+    posted = (ledger.filter((F.col("type") == "income") & F.col("description").isin(salary_descriptions(month)))
               .select("user_id", "description").distinct())
     return entries.join(posted, ["user_id", "description"], "left_anti")
 
@@ -173,36 +177,24 @@ def stale_open_shifts(shifts: DataFrame, as_of, stale_days: int = 2) -> DataFram
 def overlapping_shifts(shifts: DataFrame) -> DataFrame:
     """Pairs of one user's closed shifts whose worked time overlaps.
 
-    A range self-join done as an equi-join on (user, hour): each shift is
-    listed under every clock hour it touches (at most 25, as a shift lasts
-    under a day), and a pair is reported only under the hour in which the
-    later of the two starts, which both intervals cover.  Every overlapping
-    pair is reported exactly once, and only shifts active in the same hour
-    are compared, never all shifts of a user or of a day.
+    A range self-join done as an equi-join on (user, hour): the shift that
+    starts first (by id if they start together) is listed under every clock
+    hour it touches (at most 25, as a shift lasts under a day), the other one
+    only under the hour of its start.  Every overlapping pair meets exactly
+    once, and shifts of different hours are never compared.
     """
     in_m = clock.clock_minute(F.col("clock_in"))
-    out_m = clock.clock_minute(F.col("clock_out"))
-    length = clock.span_minutes(in_m, out_m)
-    base = (shifts.select("id", "user_id", "job_id", "shift_date",
-                          in_m.alias("in_m"), length.alias("len"))
-            .filter(F.col("len").isNotNull() & (F.col("len") > 0))
-            .withColumn("start_min", F.unix_date("shift_date").cast("bigint") * 1440 + F.col("in_m"))
-            .withColumn("end_min", F.col("start_min") + F.col("len")))
-    # Clock hours each interval touches.
-    touched = base.withColumn("hour", F.explode(F.sequence(
-        F.floor(F.col("start_min") / 60), F.floor((F.col("end_min") - 1) / 60))))
-    a = touched.select(*[F.col(c).alias(f"a_{c}") for c in ("id", "user_id", "job_id", "start_min",
-                                                             "end_min", "hour")])
-    b = touched.select(*[F.col(c).alias(f"b_{c}") for c in ("id", "job_id", "start_min", "end_min",
-                                                             "user_id", "hour")])
-    later_start = F.greatest("a_start_min", "b_start_min")
-    pairs = (a.join(b, (F.col("a_user_id") == F.col("b_user_id")) & (F.col("a_hour") == F.col("b_hour"))
-                    & (F.col("a_id") < F.col("b_id"))
-                    & (F.col("a_start_min") < F.col("b_end_min"))
-                    & (F.col("b_start_min") < F.col("a_end_min")))
-             .filter(F.floor(later_start / 60) == F.col("a_hour")))
-    return pairs.select(F.col("a_id").alias("shift_id"), F.col("b_id").alias("other_shift_id"),
-                        F.col("a_user_id").alias("user_id"),
-                        (F.col("a_job_id") == F.col("b_job_id")).alias("same_job"),
-                        (F.least("a_end_min", "b_end_min") - later_start).cast("int")
-                        .alias("overlap_minutes"))
+    length = clock.span_minutes(in_m, clock.clock_minute(F.col("clock_out")))
+    base = (shifts.select("id", "user_id", "job_id",
+                          (F.unix_date("shift_date").cast("bigint") * 1440 + in_m).alias("start"), length.alias("len"))
+            .filter(F.col("len") > 0).withColumn("end", F.col("start") + F.col("len")).drop("len"))
+    first = (base.select("user_id", *[F.col(c).alias(f"a_{c}") for c in ("id", "job_id", "start", "end")])
+             .withColumn("hour", F.explode(F.sequence(F.floor(F.col("a_start") / 60), F.floor((F.col("a_end") - 1) / 60)))))
+    second = base.select("user_id", *[F.col(c).alias(f"b_{c}") for c in ("id", "job_id", "start", "end")],
+                         F.floor(F.col("start") / 60).alias("hour"))
+    pairs = (first.join(second, ["user_id", "hour"])
+             .filter((F.struct("a_start", "a_id") < F.struct(F.col("b_start").alias("a_start"), F.col("b_id").alias("a_id")))
+                     & (F.col("b_start") < F.col("a_end"))))
+    return pairs.select(F.least("a_id", "b_id").alias("shift_id"), F.greatest("a_id", "b_id").alias("other_shift_id"),
+                        "user_id", (F.col("a_job_id") == F.col("b_job_id")).alias("same_job"),
+                        (F.least("a_end", "b_end") - F.col("b_start")).cast("int").alias("overlap_minutes"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import calendar as cal
 from ledgerloom.functions import clock
-from ledgerloom.functions.joins import with_group_values
+from ledgerloom.functions.joins import with_group_values, left_join_known
 from ledgerloom.functions.text import normalize_name, strip_ws
 from ledgerloom.operators.ledger import EXPENSE, INCOME, signed_amount
 from ledgerloom.operators.payroll import priced_shifts, shifts_in_month
@@ -31,8 +31,8 @@ def silver_ledger(ledger: DataFrame, categories: DataFrame) -> tuple[DataFrame,
     quarantined; unknown category ids become null; descriptions are trimmed
     of Unicode white space (null when nothing is left)."""
     desc = strip_ws(F.col("description"))
-    good = (ledger.filter(F.col("created_at").isNotNull())
-            .join(_known_category(categories).select("category_id", "_known"), "category_id", "left")
+    good = (left_join_known(ledger.filter(F.col("created_at").isNotNull()),
+                            _known_category(categories).select("category_id", "_known"), "category_id")
             .select("id", "user_id",
                     F.when(F.col("_known"), F.col("category_id")).alias("category_id"),
                     "amount", signed_amount().alias("signed_amount"), "type",
@@ -80,8 +80,7 @@ def silver_budgets(budgets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def fct_transactions(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     """Ledger fact: signed amount, month and category attributes per entry."""
-    return (ledger.filter(F.col("created_at").isNotNull())
-            .join(_known_category(categories), "category_id", "left")
+    return (left_join_known(ledger.filter(F.col("created_at").isNotNull()), _known_category(categories), "category_id")
             .select("id", "user_id", "created_at", cal.month_start("created_at").alias("month_start"),
                     "transaction_date", "type", "amount", signed_amount().alias("signed_amount"),
                     F.when(F.col("_known"), F.col("category_id")).alias("category_id"),
@@ -114,17 +113,17 @@ def dim_categories(categories: DataFrame, templates: DataFrame, ledger: DataFram
 def mart_monthly_spend(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     """Expense totals per user, month and category (unknown or missing
     categories grouped as null) with each row's share of the user's month."""
-    spend = (ledger.filter((F.col("type") == EXPENSE) & F.col("created_at").isNotNull())
-             .join(_known_category(categories).select("category_id", "_known"), "category_id", "left")
-             .groupBy("user_id", cal.month_start("created_at").alias("month_start"),
-                      F.when(F.col("_known"), F.col("category_id")).alias("category_id"))
-             .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("entries")))
-    names = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    sums = (ledger.filter((F.col("type") == EXPENSE) & F.col("created_at").isNotNull())
+            .groupBy("user_id", cal.month_start("created_at").alias("month_start"), "category_id")
+            .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("entries")))
+    known = _known_category(categories).select("category_id", "category_name", "_known")
+    spend = (left_join_known(sums, known, "category_id")
+             .groupBy("user_id", "month_start", F.when(F.col("_known"), F.col("category_id")).alias("category_id"),
+                      "category_name")
+             .agg(F.sum("amount").cast("decimal(22,2)").alias("amount"), F.sum("entries").alias("entries")))
     total = F.sum("amount").over(Window.partitionBy("user_id", "month_start"))
-    return (spend.join(names, "category_id", "left")
-            .select("user_id", "month_start", "category_id", "category_name", "amount", "entries",
-                    F.when(total != 0, F.col("amount").cast("double") / total.cast("double"))
-                    .alias("share")))
+    return spend.select("user_id", "month_start", "category_id", "category_name", "amount", "entries",
+                        F.when(total != 0, F.col("amount").cast("double") / total.cast("double")).alias("share"))
 
 
 def _monthly_flows(ledger: DataFrame) -> DataFrame:

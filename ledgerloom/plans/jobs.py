@@ -411,7 +411,7 @@ def salary_to_income(spark: SparkSession, tables_dir: str, month: str = MONTH, a
         ledger_now = ledger_now.unionByName(spark.read.schema(t.ledger_entries.schema).parquet(path))
     out = RunOutput(spark, "salary_to_income")
     entries = payroll.salary_entries(payroll.payout_estimate(t.users, t.shifts, t.jobs, month), month, as_of)
-    new = out.write("appended", payroll.unposted_salary(entries, ledger_now))
+    new = out.write("appended", payroll.unposted_salary(entries, ledger_now, month))
     numbered = with_fresh_ids(new, max_id(ledger_now), ["dedupe_key"])
     rows = numbered.select("id", "user_id", "category_id", F.col("amount").cast("decimal(12,2)").alias("amount"),
                            "description", "type", "transaction_date",
@@ -591,9 +591,9 @@ def apply_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the whole feed across all routes and publish next snapshots of
     every table together.
 
-    Routes are applied in dependency order (accounts, categories, entries,
-    budgets, jobs, then shifts: clock-in, clock-out, edits, deletions), each
-    in seq order and each seeing the tables the earlier routes produced.
+    Shift requests of all routes are applied in seq order.  The other routes
+    follow in dependency order (accounts, categories, entries, budgets, jobs),
+    each in seq order and each seeing the tables the earlier routes produced.
     Returns every request's outcome with its route.
     """
     t, out, parsed, first = _write_job(spark, tables_dir, "apply_api_requests")
@@ -622,15 +622,9 @@ def apply_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     o_patch_jobs, jobs_next = writes.patch_jobs(parsed, jobs_now)
     jobs_next = out.write("jobs_next", jobs_next)
     results += [o_add_jobs.select("seq", "status", "reason"), o_patch_jobs.select("seq", "status", "reason")]
-    o_in, new_shifts = writes.clock_in(parsed, jobs_next, t.shifts, max_id(t.shifts), first)
-    shifts = t.shifts.unionByName(out.append("shifts", new_shifts))
-    o_out, shifts = writes.clock_out(parsed, shifts)
-    shifts = out.write("step_shifts_out", shifts)
-    o_patch, shifts = writes.patch_shifts(parsed, shifts)
-    shifts = out.write("step_shifts_patched", shifts)
-    o_del, shifts = writes.delete_shifts(parsed, shifts)
-    out.write("shifts", shifts)
-    results += [o.select("seq", "status", "reason") for o in (o_in, o_out, o_patch, o_del)]
+    o_shifts, shifts_next = writes.replay_shifts(parsed, jobs_next, t.shifts, max_id(t.shifts), first)
+    out.write("shifts", shifts_next)
+    results.append(o_shifts)
     outcomes = results[0]
     for r in results[1:]:
         outcomes = outcomes.unionByName(r)

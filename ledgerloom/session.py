@@ -14,6 +14,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # A request body may name a field twice; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
