@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.joins import join_null_safe, with_group_values
+from ledgerloom.functions.joins import join_null_safe, left_join_known, with_group_values
 from ledgerloom.functions.text import normalize_name
 
 TYPES = ("income", "expense")
@@ -192,3 +192,43 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     for df in out[1:]:
         result = result.unionByName(df)
     return result.distinct()
+
+
+def merge_duplicate_categories(categories: DataFrame, ledger: DataFrame, budgets: DataFrame, recurring: DataFrame
+                               ) -> dict[str, DataFrame]:
+    """The four tables after every duplicate category is merged into its canonical one.
+
+    Rows that name a duplicate name the canonical category instead.  Budgets
+    that then fall on the same user, category and month become one: the first
+    id stays, with the latest amount, as when a budget is set again.
+    """
+    moved = (category_merge_map(categories).filter(F.col("id") != F.col("canonical_id"))
+             .groupBy(F.col("id").alias("category_id")).agg(F.min("canonical_id").alias("_canonical")))
+
+    def repoint(table: DataFrame) -> DataFrame:
+        return (left_join_known(table, moved, "category_id")
+                .withColumn("category_id", F.coalesce("_canonical", "category_id")).select(*table.columns))
+
+    keys = ["user_id", "category_id", "month"]
+    rest = [name for name in budgets.columns if name not in (*keys, "id", "amount")]
+    merged = repoint(budgets).groupBy(*keys).agg(
+        F.min("id").alias("_first"), F.max_by("amount", "id").alias("amount"), *[F.min_by(name, "id").alias(name) for name in rest])
+    return {"categories": categories.join(moved.select(F.col("category_id").alias("id")), "id", "left_anti").select(*categories.columns),
+            "ledger_entries": repoint(ledger), "budgets": merged.withColumnRenamed("_first", "id").select(*budgets.columns),
+            "recurring_txns": repoint(recurring)}
+
+
+def merged_category_usage(before: DataFrame, after: dict[str, DataFrame]) -> DataFrame:
+    """Per remaining category: how many were merged into it, and what now points to it.  ``before``: the categories before merging."""
+    sizes = category_merge_map(before).select("id", (F.col("group_size") - 1).alias("absorbed"))
+
+    def per_category(name: str, *aggs: Column) -> DataFrame:
+        return after[name].filter(F.col("category_id").isNotNull()).groupBy(F.col("category_id").alias("id")).agg(*aggs)
+
+    count = F.count(F.lit(1))
+    return (after["categories"].select("id", "user_id", "name", "type").join(sizes, "id")
+            .join(per_category("ledger_entries", count.alias("entries")), "id", "left")
+            .join(per_category("recurring_txns", count.alias("recurring")), "id", "left")
+            .join(per_category("budgets", count.alias("budgets"), F.sum("amount").cast("decimal(22,2)").alias("budget_total")), "id", "left")
+            .na.fill(0, ["entries", "recurring", "budgets"])
+            .withColumn("budget_total", F.coalesce("budget_total", F.lit(0)).cast("decimal(22,2)")))

@@ -211,6 +211,18 @@ def category_merge_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.category_merge_map(Tables(spark, tables_dir).categories)
 
 
+def merge_duplicate_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge categories that were seeded twice or respelled, and publish the
+    categories, ledger, budgets and recurring entries that follow, together.
+    Returns what each remaining category took over and holds."""
+    t = Tables(spark, tables_dir)
+    out = RunOutput(spark, "merge_duplicate_categories")
+    merged = quality.merge_duplicate_categories(t.categories, t.ledger_entries, t.budgets, t.recurring_txns)
+    after = {name: out.write(name, rows) for name, rows in merged.items()}
+    publish_marker(spark, out.root)
+    return quality.merged_category_usage(t.categories, after)
+
+
 def mart_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return warehouse.mart_monthly_spend(t.ledger_entries, t.categories)
