@@ -22,7 +22,7 @@ from ledgerloom.functions.calendar import day_start as cal_day_start
 from ledgerloom.session import new_run_dir
 from ledgerloom.streaming import ledger_feed, live_totals as live_totals_mod, punches, request_ingest
 from ledgerloom.streaming.common import file_stream
-from ledgerloom.sources.store import RunOutput
+from ledgerloom.sources.store import RunOutput, publish_marker
 from ledgerloom.sources.schemas import APP_TABLES
 from ledgerloom.sources.tables import Tables
 
@@ -386,13 +386,6 @@ def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "rows_nulled bigint, rows_after bigint")
 
 
-def publish_marker(spark: SparkSession, folder: str) -> None:
-    """Mark a folder of snapshots as complete: readers take a set of tables
-    only when this marker exists, so the tables appear together or not at all."""
-    spark.createDataFrame([("complete",)], "state string").coalesce(1).write.mode("overwrite").json(
-        f"{folder}/_PUBLISHED")
-
-
 def bronze_snapshot(spark: SparkSession, tables_dir: str, ingest_date=INGEST_DATE,
                     bronze_dir: str | None = None) -> DataFrame:
     """Land every application table, unchanged plus ingest_date, in the bronze

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.session import new_run_dir
+from ledgerloom.session import new_run_dir, path_exists
 
 
 class RunOutput:
@@ -46,3 +46,17 @@ class RunOutput:
         """One JSON document per row, null fields written out."""
         df.write.mode("overwrite").option("ignoreNullFields", "false").json(self.path(name))
         return self.path(name)
+
+
+def publish_marker(spark: SparkSession, folder: str) -> None:
+    """Mark a folder of tables as complete, after the last of them is written."""
+    spark.createDataFrame([("complete",)], "state string").coalesce(1).write.mode("overwrite").json(
+        f"{folder}/_PUBLISHED")
+
+
+def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` of a set that is published together.  Refuses a set
+    without its marker, so readers see all of its tables or none."""
+    if not path_exists(spark, f"{folder}/_PUBLISHED/_SUCCESS"):
+        raise FileNotFoundError(f"{folder} is not published: the run that writes it has not finished")
+    return spark.read.parquet(f"{folder}/{name}")

@@ -7,10 +7,13 @@ from __future__ import annotations
 import glob
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import quality
 from ledgerloom.operators import requests as rq
 from ledgerloom.plans import jobs
+from ledgerloom.sources.store import RunOutput, publish_marker, read_published
 from ledgerloom.sources.tables import read_table
 from tests.helpers import folder
 
@@ -48,3 +51,29 @@ def test_apply_api_requests_gives_one_outcome_per_request(spark, data_root):
     assert outcomes.filter((F.col("status") == "rejected") & F.col("reason").isNull()).count() == 0
     routes = {r["route"] for r in rq.parse_requests(read_table(spark, path, "api_requests")).collect()}
     assert {r["route"] for r in outcomes.select("route").distinct().collect()} == routes
+
+
+def test_a_set_is_read_only_when_all_of_it_is_written(spark):
+    out = RunOutput(spark, "interrupted")
+    out.write("users", spark.range(3))
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, out.root, "users")
+    out.write("categories", spark.range(2))
+    publish_marker(spark, out.root)
+    assert [read_published(spark, out.root, name).count() for name in ("users", "categories")] == [3, 2]
+
+
+def test_merging_categories_loses_no_entry_and_settles(spark, data_root):
+    path = folder(data_root, "sf0.001")
+    names = ("categories", "ledger_entries", "budgets", "recurring_txns")
+    before = {name: read_table(spark, path, name) for name in names}
+    run = next(file for file in jobs.merge_duplicate_categories(spark, path).inputFiles() if "/merge_duplicate_categories/" in file)
+    run = run.replace("file:", "").rsplit("/", 2)[0]
+    after = {name: read_published(spark, run, name) for name in names}
+    assert after["categories"].count() < before["categories"].count()
+    for name in ("ledger_entries", "recurring_txns"):
+        assert after[name].select("id").exceptAll(before[name].select("id")).count() == 0
+        assert after[name].count() == before[name].count()
+    again = quality.merge_duplicate_categories(*[after[name] for name in names])
+    for name in names:
+        assert again[name].exceptAll(after[name]).count() == 0 == after[name].exceptAll(again[name]).count()
