@@ -35,7 +35,7 @@ ADDED = 0.1
 #: Stands before the first word and after the last; no word has white space.
 MARK = b"\n"
 #: A block is closed at this many tokens; a share of the keys has about SHARE_KEYS of them.
-BLOCK_TOKENS, SHARE_KEYS = 1 << 22, 1 << 20
+BLOCK_TOKENS, SHARE_KEYS = 1 << 21, 1 << 20
 #: Odd, so that a pair's key depends on every bit of both words' hashes.
 SPREAD = np.int64(-7046029254386353131)
 ASKED = "kind string, share long, block long, keys binary, amounts binary"
