@@ -57,54 +57,37 @@ def forecast_budget_risk(budgets: DataFrame, forecast: DataFrame, target_month:
                     (target - fc).alias("headroom"), (fc > target).alias("at_risk")))
 
 
-def exact_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even count).
-
-    Values are first reduced to a count per distinct value, so a group that
-    holds a large share of all rows only costs a sort of its distinct values;
-    cumulative counts then locate the lower and upper middle ranks.
-    """
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    by_value = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = with_group_values(counts, keys, F.sum("_c").alias("_n")).select(
-        *keys, value, F.sum("_c").over(by_value).alias("_cum"), "_n")
-    lo_rank = F.floor((F.col("_n") + 1) / 2)
-    hi_rank = F.floor(F.col("_n") / 2) + 1
-    return (ranked.groupBy(*keys)
-            .agg(F.min(F.when(F.col("_cum") >= lo_rank, F.col(value))).alias("_lo"),
-                 F.min(F.when(F.col("_cum") >= hi_rank, F.col(value))).alias("_hi"),
-                 F.first("_n").alias("n"))
-            .select(*keys, "n", ((F.col("_lo") + F.col("_hi")) / 2).alias("median")))
+def _exact_median(whole: Column) -> Column:
+    """Median of whole numbers that are even: the mean of the two middle ones is whole, too."""
+    return F.percentile(whole, 0.5).cast("long")
 
 
 def _groups(ledger: DataFrame) -> DataFrame:
     return _expenses(ledger).select("id", "user_id", "category_id", "amount")
 
 
-def _scored(entries: DataFrame, stats: DataFrame) -> DataFrame:
-    score = F.lit(MAD_SCALE) * (F.col("amount") - F.col("m")).cast("double") / F.col("mad").cast("double")
-    return (join_null_safe(entries, stats, ["user_id", "category_id"])
-            .filter(F.col("mad") != 0)
-            .withColumn("score", score)
-            .filter(F.abs("score") > 3.5))
-
-
 def unusual_transactions(ledger: DataFrame, min_group: int = 5) -> DataFrame:
     """Expense entries whose robust z-score 0.6745 * (x - median) / MAD
     exceeds 3.5 in absolute value, per (user, category) of at least
     ``min_group`` entries; exact medians.  Null categories form one group
-    per user (grouping treats nulls as equal)."""
-    entries = _groups(ledger)
+    per user (grouping treats nulls as equal).
+
+    Amounts count in quarters of a cent, in which both medians are whole.  A
+    group's state holds a count for each of its different amounts, not its rows.
+    """
     keys = ["user_id", "category_id"]
-    med = exact_median(entries, keys, "amount").withColumnRenamed("median", "m")
-    med = med.filter(F.col("n") >= min_group)
-    devs = join_null_safe(entries, med.select(*keys, "m"), keys).select(
-        *keys, F.abs(F.col("amount") - F.col("m")).alias("dev"))
-    mad = exact_median(devs, keys, "dev").select(*keys, F.col("median").alias("mad"))
-    stats = join_null_safe(med, mad, keys)
-    return (_scored(entries, stats)
-            .select("id", "user_id", "category_id", "amount", F.col("m").cast("double").alias("median"),
-                    F.col("mad").cast("double").alias("mad"), "score"))
+    quarters = 400
+    entries = _groups(ledger).withColumn("x", (F.col("amount") * quarters).cast("long"))
+    middle = (entries.groupBy(*keys).agg(_exact_median(F.col("x")).alias("m"), F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") >= min_group).drop("n"))
+    spread = (join_null_safe(entries, middle, keys).groupBy(*keys)
+              .agg(F.first("m").alias("m"), _exact_median(F.abs(F.col("x") - F.col("m"))).alias("mad"))
+              .filter(F.col("mad") != 0))
+    median, mad = F.col("m") / quarters, F.col("mad") / quarters
+    score = F.lit(MAD_SCALE) * ((F.col("x") - F.col("m")) / quarters) / mad
+    return (join_null_safe(entries, spread, keys)
+            .select("id", *keys, "amount", median.alias("median"), mad.alias("mad"), score.alias("score"))
+            .filter(F.abs("score") > 3.5))
 
 
 def _approx_median(col: Column, accuracy: int) -> Column:
