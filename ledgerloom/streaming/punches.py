@@ -4,9 +4,11 @@ live, per user and job.
 Punches are validated against the job and shift tables (stream-static
 joins: the job must be the caller's; a clock-out must name the caller's
 shift, which gives its job).  Each (user, job) keeps at most one open punch
-in streaming state: a clock-in opens it (a second one while open is a
-conflict), a clock-out closes it; a clock-out with no open punch from the
-stream closes a shift that was already open in the table.  Every micro-batch
+in streaming state: a clock-in opens it, unless one is open already or the
+table has an open shift that no clock-out has closed yet (a conflict).  A
+clock-out closes the open shift of the table that it names.  If that one is
+closed, it closes the open punch, which has no id of its own to be named by;
+without one, it sets the named shift's end anew.  Every micro-batch
 upserts the changed pairs into the punch table, keyed by the punch that
 opened the pair (or the clock-out, for shifts opened before the stream).
 """
@@ -25,11 +27,15 @@ from ledgerloom.streaming.common import BatchVersions, prefer_disk_state, run_un
 
 PAIR_SCHEMA = ("user_id string, job_id long, pair_key long, in_seq long, out_seq long, shift_id long, "
                "shift_date date, clock_in string, clock_out string, status string")
-STATE_SCHEMA = "in_seq long, shift_date date, clock_in string"
+STATE_SCHEMA = "in_seq long, shift_date date, clock_in string, closed array<long>"
 
 
 def punch_events(requests: DataFrame, jobs: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Valid clock-in and clock-out punches with their (user, job) key."""
+    """Valid clock-in and clock-out punches with their (user, job) key.
+
+    n_open counts the open shifts that the table has for the key; was_open and
+    since tell of the shift that a clock-out names.
+    """
     parsed = rq.parse_requests(requests)
     ins = (rq.with_fields(parsed.filter(F.col("route") == "clock_in"), "user_id", "job_id", "shift_date", "clock_in")
            .withColumn("job_id", F.coalesce(rq.number_value("job_id").try_cast("bigint"),
@@ -39,45 +45,52 @@ def punch_events(requests: DataFrame, jobs: DataFrame, shifts: DataFrame) -> Dat
            .select("user_id", "job_id", "seq", F.lit("in").alias("kind"), F.lit(None).cast("long").alias("shift_id"),
                    F.when(rq.blank("shift_date"), rq.request_date()).otherwise(rq.date_of("shift_date"))
                    .alias("shift_date"),
-                   F.when(rq.blank("clock_in"), rq.request_hhmm()).otherwise(rq.time_of("clock_in")).alias("time"))
+                   F.when(rq.blank("clock_in"), rq.request_hhmm()).otherwise(rq.time_of("clock_in")).alias("time"),
+                   F.lit(False).alias("was_open"), F.lit(None).cast("string").alias("since"))
            .filter(F.col("shift_date").isNotNull() & F.col("time").isNotNull()))
     outs = (rq.with_fields(parsed.filter(F.col("route") == "clock_out"), "user_id", "clock_out")
             .join(shifts.select(F.col("id").alias("target_id"), F.col("user_id").alias("_owner"), "job_id",
-                                F.col("shift_date")), "target_id")
+                                "shift_date", F.col("clock_out").isNull().alias("was_open"),
+                                F.col("clock_in").alias("since")), "target_id")
             .filter((F.col("_owner") == F.col("user_id")) & rq.is_object())
             .select("user_id", "job_id", "seq", F.lit("out").alias("kind"), F.col("target_id").alias("shift_id"),
                     "shift_date",
-                    F.when(rq.blank("clock_out"), rq.request_hhmm()).otherwise(rq.time_of("clock_out")).alias("time"))
+                    F.when(rq.blank("clock_out"), rq.request_hhmm()).otherwise(rq.time_of("clock_out")).alias("time"),
+                    "was_open", "since")
             .filter(F.col("time").isNotNull()))
-    return ins.unionByName(outs)
+    open_shifts = shifts.filter(F.col("clock_out").isNull()).groupBy("user_id", "job_id").agg(F.count("*").alias("n_open"))
+    return (ins.unionByName(outs).join(open_shifts, ["user_id", "job_id"], "left")
+            .withColumn("n_open", F.coalesce("n_open", F.lit(0))))
 
 
 def pair_punches(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per (user, job): walk this batch's punches in seq order against the
-    open punch kept in state."""
+    state: the open punch, and which open shifts of the table are closed by now."""
     user_id, job_id = key
     events = pd.concat(list(batches)).sort_values("seq")
-    open_punch = state.get if state.exists else None
+    *kept, closed = state.get if state.exists else (None, None, None, [])
+    open_punch, closed = None if kept[0] is None else tuple(kept), set(closed)
     rows = []
     for ev in events.itertuples(index=False):
         if ev.kind == "in":
-            if open_punch is not None:
+            if open_punch is not None or ev.n_open > len(closed):
                 rows.append((user_id, job_id, ev.seq, ev.seq, None, None, ev.shift_date, ev.time, None, "conflict"))
                 continue
             open_punch = (ev.seq, ev.shift_date, ev.time)
             rows.append((user_id, job_id, ev.seq, ev.seq, None, None, ev.shift_date, ev.time, None, "open"))
-        elif open_punch is not None:
+        elif open_punch is not None and (not ev.was_open or ev.shift_id in closed):
             in_seq, day, time_in = open_punch
             rows.append((user_id, job_id, in_seq, in_seq, ev.seq, None, day, time_in, ev.time, "closed"))
             open_punch = None
         else:
-            rows.append((user_id, job_id, ev.seq, None, ev.seq, ev.shift_id, ev.shift_date, None, ev.time,
+            rows.append((user_id, job_id, ev.seq, None, ev.seq, ev.shift_id, ev.shift_date, ev.since, ev.time,
                          "closed_existing"))
-    if open_punch is None:
-        if state.exists:
-            state.remove()
-    else:
-        state.update(open_punch)
+            if ev.was_open:
+                closed.add(int(ev.shift_id))
+    if open_punch is not None or closed:
+        state.update((*(open_punch or (None, None, None)), sorted(closed)))
+    elif state.exists:
+        state.remove()
     yield pd.DataFrame(rows, columns=["user_id", "job_id", "pair_key", "in_seq", "out_seq", "shift_id",
                                       "shift_date", "clock_in", "clock_out", "status"])
 

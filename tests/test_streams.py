@@ -114,7 +114,8 @@ def test_punch_pairs_across_batches(spark, tmp_path):
     # Jobs, shifts and requests made up for the test.
     spark.createDataFrame([(1, "u1", "Cafe", None, True, None), (2, "u1", "Depot", None, True, None)],
                           SCHEMAS["jobs"]).write.parquet(f"{tables}/jobs.parquet")
-    spark.createDataFrame([(10, "u1", 1, dt.date(2025, 1, 2), "08:00:00", None, None, None)],
+    spark.createDataFrame([(10, "u1", 1, dt.date(2025, 1, 2), "08:00:00", None, None, None),
+                           (11, "u1", 2, dt.date(2025, 1, 2), "07:00:00", "08:00:00", None, None)],
                           SCHEMAS["shifts"]).write.parquet(f"{tables}/shifts.parquet")
 
     def req(seq, method, path, user, body):
@@ -126,13 +127,20 @@ def test_punch_pairs_across_batches(spark, tmp_path):
               req(4, "PATCH", "/api/shifts/10/clock-out", "u1", {}),
               req(5, "POST", "/api/shifts/clock-in", "u2", {"job_id": 1}),
               req(6, "POST", "/api/shifts/clock-in", "u1", {"job_id": 2, "clock_in": "10:15"})]
+    third = [req(7, "POST", "/api/shifts/clock-in", "u1", {"job_id": 1}),
+             req(8, "POST", "/api/shifts/clock-in", "u1", {"job_id": 1}),
+             req(9, "PATCH", "/api/shifts/11/clock-out", "u1", {"clock_out": "18:00"})]
     feed = str(tmp_path / "feed")
-    for i, rows in enumerate((first, second)):
+    for i, rows in enumerate((first, second, third)):
         tmp = f"{feed}/_tmp{i}"
         spark.createDataFrame(rows, SCHEMAS["api_requests"]).coalesce(1).write.parquet(tmp)
         os.makedirs(f"{feed}/api_requests", exist_ok=True)
         shutil.move(glob.glob(f"{tmp}/part-*.parquet")[0], f"{feed}/api_requests/part-{i}.parquet")
     got = {r["pair_key"]: (r["status"], r["in_seq"], r["out_seq"], r["clock_in"], r["clock_out"])
            for r in jobs.shift_punch_stream(spark, tables, state_dir=str(tmp_path / "state"), feed_dir=feed).collect()}
-    assert got == {1: ("closed", 1, 3, "09:01:00", "17:00:00"), 2: ("conflict", 2, None, "09:02:00", None),
-                   4: ("closed_existing", None, 4, None, "09:04:00"), 6: ("open", 6, None, "10:15:00", None)}
+    # Shift 10 is open in the table: no clock-in on job 1 until seq 3 has closed it.
+    assert got == {1: ("conflict", 1, None, "09:01:00", None), 2: ("conflict", 2, None, "09:02:00", None),
+                   3: ("closed_existing", None, 3, "08:00:00", "17:00:00"),
+                   4: ("closed_existing", None, 4, "08:00:00", "09:04:00"),
+                   6: ("closed", 6, 9, "10:15:00", "18:00:00"),
+                   7: ("open", 7, None, "09:07:00", None), 8: ("conflict", 8, None, "09:08:00", None)}
