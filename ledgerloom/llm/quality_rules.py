@@ -16,6 +16,10 @@ SYMBOLS = "#*$%&|<>"
 PLACE_BITS = (1 << 26) - 1
 #: Shared line hashes of all hosts together are broadcast up to this number (8 bytes each).
 BROADCAST_LINES = 500_000
+#: A line with an edited word still begins or ends like the line it was copied from.
+END_CHARS = 40
+#: Near copies have less than this share of their characters in lines of their own.
+COPY_OWN = 0.05
 
 
 def _lines(text: Column) -> Column:
@@ -68,23 +72,49 @@ def measure(docs: DataFrame) -> DataFrame:
         F.lit(0).cast("long"), lambda total, step: total + step).alias("n_repeat_words"))
 
 
+def _chars(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["size"])
+
+
+def _ready_to_join(by_host: DataFrame) -> DataFrame:
+    """``by_host``, worked out once, and broadcast if its arrays ``shared`` are small."""
+    by_host = by_host.checkpoint()
+    small = (by_host.agg(F.sum(F.size("shared"))).first()[0] or 0) <= BROADCAST_LINES
+    return F.broadcast(by_host) if small else by_host
+
+
 def shared_lines(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20) -> DataFrame:
     """Lines found in over ``max_share`` of a host's distinct documents, and in over ``min_documents``.
 
     ``docs`` has text and source (the host).  Returns host and shared, an
     array of line hashes; a host has at most its mean number of lines a
-    document, divided by ``max_share``.  Documents with the same longest line
-    are copies of each other and count once, so groups of copies, which are
-    for deduplication to settle, don't make their own text look like a menu.
+    document, divided by ``max_share``.  Documents whose lines are all equal
+    but for case, digits and outer white space count once.  So do near copies,
+    which are for deduplication to settle: else their own text would look like
+    a menu.  In a near copy, less than ``COPY_OWN`` of the characters are in
+    lines that both begin and end unlike the lines many documents have.  Only
+    groups of over ``max_share`` of a host's documents matter here; these are
+    few, and count as one document together.
     """
     lines = docs.select(F.coalesce("source", F.lit("")).alias("host"), _lines(F.col("text")).alias("lines"))
-    marked = lines.select("host", F.transform("lines", _normalised).alias("hashes"), F.xxhash64(
-        F.array_max(F.transform("lines", lambda line: F.struct(F.length(line), line)))).alias("document"))
-    found = (marked.select("host", "document", F.explode(F.array_distinct("hashes")).alias("line")).distinct()
-             .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > min_documents))
-    sizes = marked.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents"))
-    return (found.join(sizes, "host").where(F.col("n") > max_share * F.col("documents"))
-            .groupBy("host").agg(F.collect_list("line").alias("shared")))
+    marked = (lines.select("host", F.transform("lines", lambda line: F.struct(
+        F.length(line).alias("size"), _normalised(line).alias("line"), _normalised(F.substring(line, 1, END_CHARS)).alias("head"),
+        _normalised(F.substring(line, -END_CHARS, END_CHARS)).alias("tail"))).alias("lines"))
+        .withColumn("document", F.xxhash64("lines.line")).checkpoint())
+
+    def common(marked: DataFrame, keys: Column) -> DataFrame:
+        found = (marked.select("host", "document", F.explode(F.array_distinct(keys)).alias("key")).distinct()
+                 .groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") > min_documents))
+        sizes = marked.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents"))
+        return (found.join(sizes, "host").where(F.col("n") > max_share * F.col("documents"))
+                .groupBy("host").agg(F.collect_list("key").alias("shared")))
+
+    ends = _ready_to_join(common(marked, F.concat("lines.head", "lines.tail")))
+    own = F.filter("lines", lambda line: ~F.array_contains("shared", line["head"]) & ~F.array_contains("shared", line["tail"]))
+    near_copy = F.col("shared").isNotNull() & (_chars(own) < COPY_OWN * _chars(F.col("lines")))
+    counted = marked.join(ends, "host", "left").select(
+        "host", "lines", F.when(near_copy, F.lit(0).cast("long")).otherwise(F.col("document")).alias("document"))
+    return common(counted, F.col("lines.line"))
 
 
 def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20, min_left: float = 0.5,
@@ -98,9 +128,7 @@ def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20, min
     empty text).  kept: not failed, and left is at least ``min_left``.
     Repeated rows are judged alike; a null source is a host of its own.
     """
-    shared = shared_lines(docs, max_share, min_documents).checkpoint()
-    if (shared.agg(F.sum(F.size("shared"))).first()[0] or 0) <= BROADCAST_LINES:
-        shared = F.broadcast(shared)
+    shared = _ready_to_join(shared_lines(docs, max_share, min_documents))
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "left", "base_failed", "kept"]
     own = [name for name in docs.columns if name not in added]
     # A number that no filter can pass: else one on ``kept`` would move below the
@@ -111,11 +139,8 @@ def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20, min
     lines = F.transform(_lines(F.col("text")), lambda line: F.struct(
         F.length(line).alias("size"), F.array_contains("_shared", _normalised(line)).alias("shared")))
 
-    def chars(lines: Column) -> Column:
-        return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["size"])
-
     left = F.when(F.col("_shared").isNull() | F.col("text").isNull(), 1.0).otherwise(
-        F.coalesce(F.try_divide(chars(F.filter(lines, lambda line: ~line["shared"])), chars(lines)), F.lit(1.0)))
+        F.coalesce(F.try_divide(_chars(F.filter(lines, lambda line: ~line["shared"])), _chars(lines)), F.lit(1.0)))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (joined.select(*own, *added[:5], left.alias("left"), failed.alias("base_failed"), "_row")
             .withColumn("kept", ~F.col("base_failed") & (F.col("left") >= min_left) & (F.col("_row") >= 0)).drop("_row"))

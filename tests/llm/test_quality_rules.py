@@ -50,3 +50,22 @@ def test_documents_of_shared_lines_are_rejected(spark):
     assert {row.doc_id for row in told if not row.kept} == {100, 101, 102, 103, 104, 301, 302}
     assert {row.doc_id for row in told if row.base_failed} == {301, 302}
     assert quality_rules.judge(docs.limit(0)).count() == 0
+
+
+def test_the_longest_line_can_be_the_shared_one(spark):
+    rng = random.Random(6)
+
+    def prose(words: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(words))
+
+    notice = prose(43)
+    rows = [(i, "\n".join([notice, prose(12), prose(12)]), "a") for i in range(60)]
+    # Near copies: each has another word replaced in one of its lines.
+    page = [prose(30) for _ in range(5)]
+    for i in range(60):
+        words = [line.split(" ") for line in page]
+        words[i % 5][i // 5 + 8] = prose(1)
+        rows.append((100 + i, "\n".join(map(" ".join, words)), "b"))
+    rows += [(200 + i, prose(80), "b") for i in range(60)]
+    told = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {row.doc_id for row in told if not row.kept} == set(range(60))
