@@ -21,8 +21,8 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that pass the quality rules."""
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    """Keep documents that pass the quality rules, without the lines that their host's documents share."""
+    return _with_text(quality_rules.judge(docs).where("kept").withColumn("text", F.col("own_text")), docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

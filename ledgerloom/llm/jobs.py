@@ -49,9 +49,9 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measures of every document, and whether it passes the quality rules."""
+    """Measures of every document, whether it passes the quality rules, and its text without its host's shared lines."""
     return quality_rules.judge(documents(spark, tables_dir).select("doc_id", "text", "source")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "left")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "left", "own_text")
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+A_WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 #: Low bits of a sort key that hold a word's place in its text.
 PLACE_BITS = (1 << 26) - 1
@@ -23,7 +24,7 @@ COPY_OWN = 0.05
 
 
 def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(A_WORD))
 
 
 def _normalised(line: Column) -> Column:
@@ -119,17 +120,17 @@ def shared_lines(docs: DataFrame, max_share: float = 0.05, min_documents: int =
 
 def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20, min_left: float = 0.5,
           min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` with their measures, left, base_failed and kept.
+    """The rows of ``docs`` with their measures, left, own_text, base_failed and kept.
 
     ``docs`` has text and source; its other columns are kept, unless they are
     named like a measure, which replaces them.  base_failed: fewer than
     ``min_words`` words, or over ``max_repeated`` of them in repeated windows.
     left: the share of characters outside the host's shared lines (1 for an
-    empty text).  kept: not failed, and left is at least ``min_left``.
+    empty text).  own_text: the text without these lines.  kept: not failed, and left is at least ``min_left``.
     Repeated rows are judged alike; a null source is a host of its own.
     """
     shared = _ready_to_join(shared_lines(docs, max_share, min_documents))
-    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "left", "base_failed", "kept"]
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "left", "own_text", "base_failed", "kept"]
     own = [name for name in docs.columns if name not in added]
     # A number that no filter can pass: else one on ``kept`` would move below the
     # measures and work them out anew for every word.
@@ -141,6 +142,8 @@ def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20, min
 
     left = F.when(F.col("_shared").isNull() | F.col("text").isNull(), 1.0).otherwise(
         F.coalesce(F.try_divide(_chars(F.filter(lines, lambda line: ~line["shared"])), _chars(lines)), F.lit(1.0)))
+    own_text = F.when(F.col("_shared").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
+        F.split("text", "\n"), lambda line: ~(line.rlike(A_WORD) & F.array_contains("_shared", _normalised(line)))), "\n"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (joined.select(*own, *added[:5], left.alias("left"), failed.alias("base_failed"), "_row")
+    return (joined.select(*own, *added[:5], left.alias("left"), own_text.alias("own_text"), failed.alias("base_failed"), "_row")
             .withColumn("kept", ~F.col("base_failed") & (F.col("left") >= min_left) & (F.col("_row") >= 0)).drop("_row"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -24,3 +26,16 @@ def test_stages(spark, data_root):
     assert docs.where(F.col("text").rlike("AKIA[A-Z0-9]{14}")).count() == 0
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), tables).count() == 0, name
+
+
+def _prose(rng: random.Random, words: int) -> str:
+    return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(words))
+
+
+def test_menus_are_taken_out_of_kept_documents(spark):
+    rng = random.Random(3)
+    menu, own = _prose(rng, 9), [_prose(rng, 60) for _ in range(40)]
+    docs = spark.createDataFrame([(i, f"{menu}\n{text}", "a", 0) for i, text in enumerate(own)],
+                                 "doc_id long, text string, source string, n_chars long")
+    out = corpus_pipeline.reject_poor_documents(spark, docs, "").collect()
+    assert {(row.doc_id, row.text, row.n_chars) for row in out} == {(i, text, len(text)) for i, text in enumerate(own)}

@@ -49,6 +49,10 @@ def test_documents_of_shared_lines_are_rejected(spark):
     assert len(told) == len(rows)
     assert {row.doc_id for row in told if not row.kept} == {100, 101, 102, 103, 104, 301, 302}
     assert {row.doc_id for row in told if row.base_failed} == {301, 302}
+    texts = {row[0]: row[1] for row in rows}
+    for row in told:
+        if row.doc_id is not None:
+            assert row.own_text == (texts[row.doc_id].split("\n")[-1] if row.doc_id < 200 else texts[row.doc_id])
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
