@@ -26,10 +26,10 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; drop documents of which less than a fifth is left."""
+    """Cut passages that an earlier document has; drop documents of which no word is left."""
     left = line_chunks.remove_repeated_chunks(docs)
-    mostly_copied = (F.col("removed_chars") > 0) & (4 * F.length("text") < F.col("removed_chars"))
-    return _with_text(left.where(~mostly_copied), docs.columns)
+    all_copied = (F.col("removed_chars") > 0) & ~F.col("text").rlike(quality_rules.A_WORD)
+    return _with_text(left.where(~F.coalesce(all_copied, F.lit(False))), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

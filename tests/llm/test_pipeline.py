@@ -39,3 +39,12 @@ def test_menus_are_taken_out_of_kept_documents(spark):
                                  "doc_id long, text string, source string, n_chars long")
     out = corpus_pipeline.reject_poor_documents(spark, docs, "").collect()
     assert {(row.doc_id, row.text, row.n_chars) for row in out} == {(i, text, len(text)) for i, text in enumerate(own)}
+
+
+def test_what_a_mostly_copied_document_adds_is_kept(spark):
+    rng = random.Random(5)
+    copied, added = "\n".join(_prose(rng, 60) for _ in range(9)), _prose(rng, 60)
+    texts = [copied, f"{copied}\n{added}", f"{_prose(rng, 60)}\n{added}", copied]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {row.doc_id: row.text for row in corpus_pipeline.remove_repeated_passages(spark, docs, "").collect()}
+    assert out == {0: copied, 1: added, 2: texts[2].split("\n")[0]}
