@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, katz, language_id, line_chunks, packing, quality_rules, secret_scan, simhash, syncmers
+from ledgerloom.llm import (byte_bpe, katz, language_id, line_chunks, packing, personal_data, quality_rules, secret_scan,
+                            simhash, source_audit, syncmers)
 from ledgerloom.session import new_run_dir
 
 
@@ -95,3 +96,18 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     docs = documents(spark, tables_dir).select("doc_id", "text", held_out.alias("held_out"))
     return katz.score(docs, ~F.coalesce("held_out", F.lit(False)), new_run_dir(spark, "katz"))
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their wording, and the terms that mark each source."""
+    return source_audit.audit(documents(spark, tables_dir), min_documents=10, top=10)
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document: counts by base rule, and all spans as text."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    found = personal_data.find(docs, personal_data.train(docs)).withColumn("base", F.filter("spans", lambda span: span["base"]))
+    counts = [F.size(F.filter("base", lambda span, i=i: span["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.told(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.told(F.col("spans")).alias("spans"))
