@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import calendar as cal
 from ledgerloom.functions.joins import join_null_safe, with_group_values
+from ledgerloom.functions.medians import exact_median
 from ledgerloom.functions.text import normalize_name
 
 EXPENSE = "expense"
@@ -46,6 +47,45 @@ def spend_forecast(ledger: DataFrame, target_month: str) -> DataFrame:
                     "months_with_spend"))
 
 
+def forecast_backtest(ledger: DataFrame) -> DataFrame:
+    """How far ``spend_forecast`` was off in every month of the history, next
+    to simply repeating the month before.
+
+    One pass: each monthly total goes to the months that may use it, as the
+    actual amount of its own and as training of the six after it.  So no forecast
+    sees its own month or a later one.
+    """
+    spent = _expenses(ledger).filter(F.col("created_at").isNotNull())
+    first, last = spent.agg(cal.month_start(F.min("created_at")), cal.month_start(F.max("created_at"))).first()
+    monthly = (spent.filter(F.col("category_id").isNotNull())
+               .groupBy("user_id", "category_id", cal.month_start("created_at").alias("_month")).agg(F.sum("amount").alias("y")))
+    ahead = F.col("_ahead")
+    used = (monthly.select("*", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_ahead"))
+            .withColumn("month_start", F.add_months("_month", ahead))
+            .filter(F.col("month_start").between(F.add_months(F.lit(first), 6), F.lit(last))))
+    zero = F.lit(0).cast("decimal(22,2)")
+    fits = (used.groupBy("user_id", "category_id", "month_start")
+            .agg(F.sum(F.when(ahead > 0, (F.lit(3.5).cast("decimal(2,1)") - ahead) * F.col("y"))).alias("sxy"),
+                 F.sum(F.when(ahead > 0, F.col("y"))).alias("sy"),
+                 F.coalesce(F.sum(F.when(ahead == 0, F.col("y"))), zero).alias("actual"),
+                 F.coalesce(F.sum(F.when(ahead == 1, F.col("y"))), zero).alias("previous"))
+            .filter(F.col("sy").isNotNull()))
+    slope = F.col("sxy").cast("double") / 17.5
+    forecast = F.greatest(F.lit(0.0), F.col("sy").cast("double") / 6.0 - slope * 2.5 + slope * 6.0)
+    tested = fits.select("month_start", "actual", "previous", forecast.alias("forecast"))
+    actual = F.col("actual").cast("double")
+    errors = tested.select("month_start", F.explode(F.array(
+        F.struct(F.lit(False).alias("naive"), F.abs(F.col("forecast") - actual).alias("error")),
+        F.struct(F.lit(True).alias("naive"), F.abs(F.col("previous") - F.col("actual")).cast("double").alias("error")))).alias("e")).select("month_start", "e.*")
+    medians = exact_median(errors, ["month_start", "naive"], "error").groupBy("month_start").agg(
+        F.max(F.when(~F.col("naive"), F.col("median"))).alias("median_error"),
+        F.max(F.when(F.col("naive"), F.col("median"))).alias("naive_median_error"))
+    return (tested.groupBy("month_start")
+            .agg(F.count(F.lit(1)).alias("forecasts"), F.sum("forecast").alias("forecast_total"),
+                 F.sum("actual").cast("decimal(32,2)").alias("actual_total"))
+            .join(medians, "month_start"))
+
+
 def forecast_budget_risk(budgets: DataFrame, forecast: DataFrame, target_month: str) -> DataFrame:
     """Budgets of ``target_month`` (exact text) with the forecast spend."""
     f = forecast.select("user_id", "category_id", "forecast")

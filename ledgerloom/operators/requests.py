@@ -15,16 +15,16 @@ from ledgerloom.functions.text import strip_ws
 
 # Routes of the write API: (method, path pattern, route name); {id} is one path segment.
 ROUTES = [
-    ("POST", r"^/api/transactions$", "add_transaction"),
-    ("POST", r"^/api/categories$", "add_category"),
-    ("POST", r"^/api/budgets$", "upsert_budget"),
-    ("POST", r"^/api/auth/register$", "register"),
-    ("POST", r"^/api/jobs$", "add_job"),
-    ("PATCH", r"^/api/jobs/([^/]+)$", "patch_job"),
-    ("POST", r"^/api/shifts/clock-in$", "clock_in"),
-    ("PATCH", r"^/api/shifts/([^/]+)/clock-out$", "clock_out"),
-    ("PATCH", r"^/api/shifts/([^/]+)$", "patch_shift"),
-    ("DELETE", r"^/api/shifts/([^/]+)$", "delete_shift"),
+    ("POST", r"^/api/transactions\z", "add_transaction"),
+    ("POST", r"^/api/categories\z", "add_category"),
+    ("POST", r"^/api/budgets\z", "upsert_budget"),
+    ("POST", r"^/api/auth/register\z", "register"),
+    ("POST", r"^/api/jobs\z", "add_job"),
+    ("PATCH", r"^/api/jobs/([^/]+)\z", "patch_job"),
+    ("POST", r"^/api/shifts/clock-in\z", "clock_in"),
+    ("PATCH", r"^/api/shifts/([^/]+)/clock-out\z", "clock_out"),
+    ("PATCH", r"^/api/shifts/([^/]+)\z", "patch_shift"),
+    ("DELETE", r"^/api/shifts/([^/]+)\z", "delete_shift"),
 ]
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
@@ -50,7 +50,7 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
     parsed = deduped.select("seq", "request_ts", route.alias("route"), "user_id", target.alias("_t"),
                             "body", v.alias("v"), is_object.alias("is_object"))
     return (parsed
-            .withColumn("target_id", F.when(F.col("_t").rlike(r"^[0-9]+$"), F.expr("try_cast(_t AS BIGINT)")))
+            .withColumn("target_id", F.when(F.col("_t").rlike(r"^[0-9]+\z"), F.expr("try_cast(_t AS BIGINT)")))
             .withColumn("body_ok", F.col("is_object") | ((F.col("route") == "delete_shift") & F.col("body").isNull()))
             .withColumn("body_keys", F.when(F.col("is_object"), F.sort_array(F.expr("json_object_keys(body)")))
                         .otherwise(F.array().cast("array<string>")))

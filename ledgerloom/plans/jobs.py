@@ -8,16 +8,17 @@ that publish tables write below the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import (analytics, budgets, categorize, changes, integrity, ledger, payroll, quality,
-                                  recurring, warehouse, writes)
+from ledgerloom.operators import (analytics, budgets, categorize, changes, history, integrity, ledger, payroll,
+                                  quality, recurring, warehouse, writes)
 from ledgerloom.operators import requests as rq
 from ledgerloom.session import checkpoint_root
-from ledgerloom.sources.ids import max_id, with_fresh_ids
+from ledgerloom.sources.ids import max_id, seq_of_id, with_fresh_ids
 from ledgerloom.functions.calendar import day_start as cal_day_start
 from ledgerloom.session import new_run_dir
 from ledgerloom.streaming import ledger_feed, live_totals as live_totals_mod, punches, request_ingest
@@ -281,6 +282,10 @@ def spend_forecast(spark: SparkSession, tables_dir: str, target_month: str = MON
     return analytics.spend_forecast(Tables(spark, tables_dir).ledger_entries, target_month)
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.forecast_backtest(Tables(spark, tables_dir).ledger_entries)
+
+
 def forecast_budget_risk(spark: SparkSession, tables_dir: str, target_month: str = MONTH) -> DataFrame:
     t = Tables(spark, tables_dir)
     return analytics.forecast_budget_risk(t.budgets, analytics.spend_forecast(t.ledger_entries, target_month),
@@ -356,6 +361,20 @@ def apply_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.write("ledger_entries", changes.apply_change_log(t.ledger_entries, t.change_log, "transactions"))
 
 
+def ledger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history table: every version of each ledger entry with the time it was valid."""
+    t = Tables(spark, tables_dir)
+    return RunOutput(spark, "ledger_history").write(
+        "ledger_history", history.row_versions(t.ledger_entries, t.change_log, "transactions"))
+
+
+def earnings_at_past_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price the shifts left after the change feed at the rates of their time."""
+    t = Tables(spark, tables_dir)
+    return history.earnings_at_past_rates(changes.apply_change_log(t.shifts, t.change_log, "shifts"),
+                                          history.row_versions(t.jobs, t.change_log, "jobs"))
+
+
 def derive_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     new = RunOutput(spark, "derive_change_log").write(
@@ -480,9 +499,8 @@ def add_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, out, parsed, first = _write_job(spark, tables_dir, "resolve_categories")
-    resolved = out.write("resolved", writes.resolve_categories(parsed, t.categories))
-    new = writes.created_categories(resolved, max_id(t.categories), first).drop("name_key")
-    out.append("categories", new)
+    resolved = out.write("resolved", writes.resolve_categories(parsed, t.categories, max_id(t.categories), first))
+    out.append("categories", writes.created_categories(resolved))
     return resolved.select("seq", "user_id", "typed", "action", "matched_id")
 
 
@@ -593,50 +611,59 @@ def delete_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the whole feed across all routes and publish next snapshots of
-    every table together.
-
-    Shift requests of all routes are applied in seq order.  The other routes
-    follow in dependency order (accounts, categories, entries, budgets, jobs),
-    each in seq order and each seeing the tables the earlier routes produced.
-    Returns every request's outcome with its route.
+    """Replay the whole feed across all routes in seq order and publish next
+    snapshots of every table together.
+
+    Requests of other routes matter to a request only by the rows they made:
+    accounts seed categories, and entries, budgets and shifts name categories
+    and jobs.  So each route is applied in bulk, to tables that tell which request
+    made a row, and a request sees only what earlier ones made.  Returns every
+    request's outcome with its route.
     """
     t, out, parsed, first = _write_job(spark, tables_dir, "apply_api_requests")
+
+    def made(rows: DataFrame, after: int, per_request: int = 1) -> DataFrame:
+        return rows.withColumn("_since", seq_of_id(F.col("id"), first, after, per_request))
+
     results = []
     o_users, users_next, created = writes.upsert_users(parsed, t.users)
-    seeded = writes.seed_categories(created, t.category_templates, max_id(t.categories), first)
-    stamps = created.join(parsed.select("seq", "request_ts"), "seq").select(
-        F.col("uid").alias("user_id"), F.col("request_ts").alias("created_at"))
-    new_seeded = out.append("categories_seeded", seeded.join(stamps, "user_id", "left")
-                            .select(*t.categories.columns))
-    cats = t.categories.unionByName(new_seeded)
     out.write("users", users_next)
-    results.append(o_users.select("seq", "status", "reason"))
-    o_cats, new_cats = writes.add_categories(parsed, max_id(cats), first)
-    cats = cats.unionByName(out.append("categories_added", new_cats))
-    results.append(o_cats.select("seq", "status", "reason"))
-    o_tx, made_cats, new_rows = writes.record_transactions(parsed, cats, max_id(cats), max_id(t.ledger_entries), first)
-    cats = cats.unionByName(out.append("categories_resolved", made_cats))
+    results.append(o_users)
+
+    last_category = max_id(t.categories)
+    seeded = writes.seed_categories(created, t.category_templates, last_category, first)
+    stamps = created.join(parsed.select("seq", "request_ts"), "seq").select(
+        F.col("uid").alias("user_id"), "seq", F.col("request_ts").alias("created_at"))
+    seeded = out.write("categories_seeded", seeded.join(stamps, "user_id", "left").select(*t.categories.columns, "seq"))
+    cats = t.categories.unionByName(seeded.withColumnRenamed("seq", "_since"), allowMissingColumns=True)
+    last_category = max(last_category, max_id(seeded))
+    o_cats, new_cats = writes.add_categories(parsed, last_category, first)
+    cats = cats.unionByName(made(out.append("categories_added", new_cats), last_category))
+    results.append(o_cats)
+
+    last_category = max(last_category, max_id(cats))
+    o_tx, named_cats, new_rows = writes.record_transactions(parsed, cats, last_category, max_id(t.ledger_entries), first)
+    cats = cats.unionByName(made(out.append("categories_resolved", named_cats), last_category))
     out.append("ledger_entries", new_rows)
-    results.append(o_tx.select("seq", "status", "reason"))
-    o_bud, budgets_next = writes.upsert_budgets(parsed, t.budgets, cats, max_id(t.budgets), first)
+    results.append(o_tx)
+
+    o_budgets, budgets_next = writes.upsert_budgets(parsed, t.budgets, cats, max_id(t.budgets), first)
     out.write("budgets", budgets_next)
-    results.append(o_bud.select("seq", "status", "reason"))
-    o_add_jobs, new_jobs = writes.add_jobs(parsed, max_id(t.jobs), first)
-    jobs_now = t.jobs.unionByName(out.append("jobs", new_jobs))
-    o_patch_jobs, jobs_next = writes.patch_jobs(parsed, jobs_now)
-    jobs_next = out.write("jobs_next", jobs_next)
-    results += [o_add_jobs.select("seq", "status", "reason"), o_patch_jobs.select("seq", "status", "reason")]
-    o_shifts, shifts_next = writes.replay_shifts(parsed, jobs_next, t.shifts, max_id(t.shifts), first)
+    results.append(o_budgets)
+
+    last_job = max_id(t.jobs)
+    o_jobs, new_jobs = writes.add_jobs(parsed, last_job, first)
+    jobs_now = t.jobs.unionByName(made(out.append("jobs", new_jobs), last_job), allowMissingColumns=True)
+    o_patches, jobs_next = writes.patch_jobs(parsed, jobs_now)
+    out.write("jobs_next", jobs_next.drop("_since"))
+    o_shifts, shifts_next = writes.replay_shifts(parsed, jobs_now, t.shifts, max_id(t.shifts), first)
     out.write("shifts", shifts_next)
-    results.append(o_shifts)
-    outcomes = results[0]
-    for r in results[1:]:
-        outcomes = outcomes.unionByName(r)
-    unknown = parsed.filter(F.col("route") == "unknown").select("seq", F.lit("rejected").alias("status"),
-                                                                 F.lit("unknown_route").alias("reason"))
-    outcomes = outcomes.unionByName(unknown).join(parsed.select("seq", "route"), "seq")
-    written = out.write("outcomes", outcomes.select("seq", "route", "status", "reason"))
+    results += [o_jobs, o_patches, o_shifts]
+
+    results.append(parsed.filter(F.col("route") == "unknown").select(
+        "seq", F.lit("rejected").alias("status"), F.lit("unknown_route").alias("reason")))
+    outcomes = reduce(DataFrame.unionByName, [rows.select("seq", "status", "reason") for rows in results])
+    written = out.write("outcomes", outcomes.join(parsed.select("seq", "route"), "seq").select("seq", "route", "status", "reason"))
     publish_marker(spark, out.root)
     return written
 

@@ -37,3 +37,8 @@ def ids_from_seq(seq: Column, first_seq: int, after: int, per_request: int = 1,
     + offset + 1.  Each request owns a block of ``per_request`` ids, so ids
     are unique without any shuffle as long as ``offset < per_request``."""
     return (F.lit(after) + (seq - F.lit(first_seq)) * F.lit(per_request) + offset + F.lit(1)).cast("bigint")
+
+
+def seq_of_id(row_id: Column, first_seq: int, after: int, per_request: int = 1) -> Column:
+    """The request whose block of :func:`ids_from_seq` holds ``row_id``."""
+    return (F.lit(first_seq) + F.floor((row_id - F.lit(after + 1)) / F.lit(per_request))).cast("bigint")

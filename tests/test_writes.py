@@ -153,8 +153,22 @@ def test_record_transactions(spark, setup):
     path, reqs, tables, parsed = setup
     t = _spark_tables(spark, path)
     out, new_cats, new_rows = writes.record_transactions(parsed, t["categories"], 10**15, 10**15, 0)
-    got = {r["seq"]: (r["reason"], r["category_created"]) for r in out.collect()}
-    assert got == model.record(reqs, tables["categories"])
+    rows = {r["seq"]: r for r in out.collect()}
+    assert {seq: (r["reason"], r["category_created"]) for seq, r in rows.items()} == model.record(reqs, tables["categories"])
+    matched = model.resolve(reqs, tables["categories"])
+    plain = model.run(reqs, tables, "add_transaction")["add_transaction"]
+    made = {(r["user_id"], r["name"].lower()): r["id"] for r in new_cats.collect()}
+    for seq, row in rows.items():
+        if row["reason"] is None:
+            action, matched_id, key = matched.get(seq, (None, None, None))
+            if action is None:
+                assert row["category_id"] == plain[seq][1]["category_id"]
+            else:
+                assert row["category_id"] == {"matched": matched_id, "none": None}.get(action, made.get(key))
+            if plain[seq][1]:
+                assert all(row[name] == plain[seq][1][name] for name in ("user_id", "amount", "description", "type", "transaction_date"))
+        else:
+            assert all(row[name] is None for name in ("category_id", "description", "amount"))
     assert new_cats.select("user_id", F.lower("name")).distinct().count() == new_cats.count()
 
 
