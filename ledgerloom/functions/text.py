@@ -34,3 +34,9 @@ def non_empty(col: Column) -> Column:
 
 def empty_to_null(col: Column) -> Column:
     return F.when(non_empty(col), col)
+
+
+def letters_only(col: Column) -> Column:
+    """Lower-cased words of Unicode letters, joined by one space: the same for
+    descriptions that differ in case, numbers and punctuation."""
+    return F.trim(F.regexp_replace(F.lower(col), r"\P{L}+", " "))

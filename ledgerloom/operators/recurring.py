@@ -3,17 +3,24 @@ them into the ledger exactly once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import calendar as cal
-from ledgerloom.functions.text import normalize_name
+from ledgerloom.functions.joins import join_null_safe
+from ledgerloom.functions.text import letters_only, normalize_name
 
 # Cadence words and their step: (days, months).
 CADENCES = {"weekly": (7, 0), "biweekly": (14, 0), "fortnightly": (14, 0),
             "monthly": (0, 1), "quarterly": (0, 3), "yearly": (0, 12)}
 
 
+# What makes a series: (name, days, months, days it may be off, least number of dates).
+SERIES = [("weekly", 7, 0, 1, 4), ("biweekly", 14, 0, 2, 4), ("monthly", 0, 1, 4, 3), ("quarterly", 0, 3, 5, 3), ("yearly", 0, 12, 7, 3)]
+#: At least this share of a series' dates must be on time, and at most this share may be missing.
+ON_TIME, MISSED = 0.8, 0.25
+
+
 def _step(cadence: Column, which: int) -> Column:
     expr = None
     for word, step in CADENCES.items():
@@ -105,3 +112,65 @@ def upcoming_recurring(recurring: DataFrame, as_of, months: int = 1) -> DataFram
                  F.sum(F.when(F.col("type") == "expense", F.col("amount")).otherwise(zero))
                  .cast("decimal(22,2)").alias("projected_expenses"),
                  F.min("due_date").alias("first_due")))
+
+
+def _like_entries(df: DataFrame) -> DataFrame:
+    """Add ``_like``: entries with the same letters in their description are
+    alike; without any, those with the same category and amount."""
+    text = letters_only(F.col("description"))
+    return df.withColumn("_like", F.when(F.length(text) > 0, text).otherwise(
+        F.concat_ws("|", F.lit(""), F.coalesce(F.col("category_id").cast("string"), F.lit("")), F.col("amount").cast("string"))))
+
+
+def find_recurring(ledger: DataFrame, recurring: DataFrame, as_of) -> DataFrame:
+    """Payments and income that come back regularly, each as a proposed recurring entry.
+
+    Like entries of a user (see ``_like_entries``) form a series if the gaps
+    between their dates fit one cadence: a gap may span several steps, whose
+    missing dates are counted, and months keep the most frequent day of the series,
+    clamped to their length (Jan 31, Feb 29, Mar 31).  Weekends may move a date
+    by some days.  The cadence with the most dates on time is taken.  Series
+    that stopped, and those that ``recurring`` already has, aren't proposed.
+
+    Returns user_id, type, description, category_id and amount of the newest
+    entry, cadence, next_due_date (the first after ``as_of``), occurrences,
+    missed, on_time (share of dates) and first_date and last_date.  Equal dates
+    count once, so a group holds at most one row per day of the history.
+    """
+    as_of = cal.as_date(as_of)
+    keys = ["user_id", "type", "_like"]
+    entries = _like_entries(ledger.filter(F.col("transaction_date") <= F.lit(as_of)))
+    newest = F.max(F.struct("transaction_date", "id", "description", "category_id", "amount")).alias("_newest")
+    dates = entries.groupBy(*keys, "transaction_date").agg(newest)
+    days = Window.partitionBy(*keys).orderBy("transaction_date")
+    gaps = dates.select(*keys, "_newest", F.col("transaction_date").alias("_on"), F.lag("transaction_date").over(days).alias("_before"),
+                        (-F.mode(-F.dayofmonth("transaction_date"), True).over(Window.partitionBy(*keys))).alias("_day"))
+    series = F.array(*[F.struct(F.lit(name).alias("cadence"), F.lit(n).alias("days"), F.lit(months).alias("months"), F.lit(off).alias("off"),
+                                F.lit(least).alias("least")) for name, n, months, off, least in SERIES])
+    tried = gaps.select("*", F.explode(series).alias("s")).select("*", "s.*").drop("s")
+
+    def after(start: Column, steps: Column) -> Column:
+        """The date ``steps`` steps on; for months, on the day of the series as far as the month has it."""
+        month = F.add_months(F.trunc(start, "month"), (steps * F.col("months")).cast("int"))
+        on_day = F.date_add(month, F.least(F.col("_day"), F.dayofmonth(F.last_day(month))) - 1)
+        return F.when(F.col("days") > 0, F.date_add(start, (steps * F.col("days")).cast("int"))).otherwise(on_day)
+
+    gap = F.datediff("_on", "_before")
+    steps = F.greatest(F.round(gap / F.when(F.col("days") > 0, F.col("days")).otherwise(F.col("months") * 30.44)), F.lit(1.0)).cast("int")
+    fits = (tried.withColumn("_steps", steps)
+            .withColumn("_fits", F.abs(F.datediff("_on", after(F.col("_before"), F.col("_steps")))) <= F.col("off"))
+            .groupBy(*keys, "cadence", "days", "months", "least", "_day")
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.sum(F.col("_steps") - 1).alias("missed"),
+                 F.avg(F.col("_fits").cast("double")).alias("on_time"), F.min("_on").alias("first_date"), F.max("_on").alias("last_date"),
+                 F.max("_newest").alias("_newest"))
+            .filter((F.col("occurrences") >= F.col("least")) & (F.col("on_time") >= ON_TIME)
+                    & (F.col("missed") <= MISSED * (F.col("missed") + F.col("occurrences")))))
+    best = (fits.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in fits.columns if c not in keys]),
+                                             F.struct("on_time", -F.col("missed"), F.col("days") + 30 * F.col("months"))).alias("b"))
+            .select(*keys, "b.*"))
+    # The first date after as_of; a series is over once two dates in a row are missing.
+    ahead = F.filter(F.transform(F.sequence(F.lit(1), F.lit(2)), lambda k: after(F.col("last_date"), k)), lambda day: day > F.lit(as_of))
+    known = _like_entries(recurring).select(*keys).distinct()
+    return (join_null_safe(best.withColumn("next_due_date", F.get(ahead, 0)).filter(F.col("next_due_date").isNotNull()), known, keys, "left_anti")
+            .select("user_id", "type", "_newest.description", "_newest.category_id", "_newest.amount", "cadence", "next_due_date",
+                    F.col("occurrences").cast("int").alias("occurrences"), F.col("missed").cast("int").alias("missed"), "on_time", "first_date", "last_date"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import (analytics, budgets, categorize, changes, history, integrity, ledger, payroll,
                                   quality, recurring, warehouse, writes)
 from ledgerloom.operators import requests as rq
+from ledgerloom.plans import daily
 from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.ids import max_id, seq_of_id, with_fresh_ids
 from ledgerloom.functions.calendar import day_start as cal_day_start
@@ -31,6 +32,8 @@ from ledgerloom.sources.tables import Tables
 # 2024-12-31, so reports look at December 2024 as of the 20th.
 AS_OF = dt.date(2024, 12, 20)
 MONTH = "2024-12"
+LEDGER_END = dt.date(2024, 12, 31)
+RUN_DATE = dt.date(2025, 1, 31)
 INGEST_DATE = dt.date(2025, 1, 1)
 NOW = dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -333,6 +336,12 @@ def expand_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataF
     return recurring.expand_recurring(Tables(spark, tables_dir).recurring_txns, as_of)
 
 
+def find_recurring(spark: SparkSession, tables_dir: str, as_of=LEDGER_END) -> DataFrame:
+    """Propose a recurring entry for every payment or income that comes back regularly."""
+    t = Tables(spark, tables_dir)
+    return recurring.find_recurring(t.ledger_entries, t.recurring_txns, as_of)
+
+
 def post_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF, ledger_append_dir: str | None = None) -> DataFrame:
     """Append due, not yet posted occurrences to a new ledger snapshot (fresh
     ids, transaction_date = due date) and publish recurring_txns with every
@@ -423,6 +432,13 @@ def bronze_snapshot(spark: SparkSession, tables_dir: str, ingest_date=INGEST_DAT
             .withColumn("check_ok", F.col("rows") > 0))
 
 
+def daily_refresh(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, publish_dir: str | None = None) -> DataFrame:
+    """Take in the change feed, rebuild all silver tables and gold marts, check
+    them, and publish them as the set of ``run_date`` below ``publish_dir``."""
+    root = publish_dir or f"{checkpoint_root(spark)}/ledgerloom/daily"
+    return daily.run(Tables(spark, tables_dir), root, run_date)
+
+
 def salary_to_income(spark: SparkSession, tables_dir: str, month: str = MONTH, as_of=AS_OF,
                      appended_paths: tuple[str, ...] = (), ledger_append_dir: str | None = None) -> DataFrame:
     """Post the month's positive payouts as income once: candidates already

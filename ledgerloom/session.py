@@ -71,3 +71,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders in ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(found.getPath()) for found in fs.listStatus(hpath) if found.isDirectory()]

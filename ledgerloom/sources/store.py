@@ -4,9 +4,12 @@ downstream work does not recompute (or re-shuffle) the lineage."""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.session import new_run_dir, path_exists
+from ledgerloom.session import new_run_dir, path_exists, subfolders
 
 
 class RunOutput:
@@ -60,3 +63,16 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if not path_exists(spark, f"{folder}/_PUBLISHED/_SUCCESS"):
         raise FileNotFoundError(f"{folder} is not published: the run that writes it has not finished")
     return spark.read.parquet(f"{folder}/{name}")
+
+
+def versions_of(spark: SparkSession, folder: str) -> list[str]:
+    """The finished sets below ``folder``, oldest first.  Each run writes a new
+    one whose name begins with its time, and marks it when all is written."""
+    if not path_exists(spark, folder):
+        return []
+    return [path for path in sorted(subfolders(spark, folder)) if path_exists(spark, f"{path}/_PUBLISHED/_SUCCESS")]
+
+
+def new_version(folder: str) -> str:
+    """A folder for the next set below ``folder``."""
+    return f"{folder}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

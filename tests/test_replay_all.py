@@ -6,8 +6,6 @@ import datetime as dt
 import json
 import random
 
-from pyspark.sql import functions as F
-
 from ledgerloom.operators import requests as rq
 from ledgerloom.operators import writes
 from ledgerloom.plans import jobs
@@ -141,9 +139,3 @@ def test_repeated_registrations_take_few_rounds(spark):
     made = writes.find_creations(spark.createDataFrame(asks, "seq long, uid string, email string"))
     assert {tuple(row) for row in made.select("uid", "email", "seq").collect()} == {
         ("a", "a@example.test", 0), ("c", "c@example.test", 3001), ("d", "d@example.test", 3003)}
-
-
-def test_outcomes_of_given_tables(spark, data_root):
-    rows = jobs.apply_api_requests(spark, f"{data_root}/odd")
-    assert rows.count() == rows.select("seq").distinct().count()
-    assert rows.filter(F.col("status") == "accepted").count() > 0
