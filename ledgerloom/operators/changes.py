@@ -3,11 +3,10 @@ snapshots."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions.joins import with_group_values
 from ledgerloom.sources.schemas import SCHEMAS
 
 # Source table names of the feed and the snapshot table each one maintains.
@@ -22,49 +21,62 @@ def distinct_changes(change_log: DataFrame, source_table: str) -> DataFrame:
                     F.expr("try_parse_json(payload)").alias("v")))
 
 
-def _variant_type(dtype: T.DataType) -> str:
-    return dtype.simpleString()
+def changes_per_key(changes: DataFrame, schema: T.StructType) -> DataFrame:
+    """What a table's changes come to, one row per key.
 
+    Holds the last change, the last DELETE, and for each column of ``schema``
+    the last change that names it with its value.  All are maxima by (ts, id),
+    so rows of earlier and later changes combine by :func:`combine_keys`,
+    whatever order they arrive in and however often.
+    """
+    order = F.struct("ts", "id")
+    written = F.col("op").isin("INSERT", "UPDATE")
+    aggs = [F.max(F.struct("ts", "id", "op")).alias("_last"), F.max(F.when(F.col("op") == "DELETE", order)).alias("_deleted")]
+    for f in schema.fields:
+        if f.name != "id":
+            path = f"$.{f.name}"
+            value = F.expr(f"try_variant_get(v, '{path}', '{f.dataType.simpleString()}')")
+            aggs.append(F.max(F.when(written & F.expr(f"variant_get(v, '{path}')").isNotNull(), F.struct(order.alias("at"), value.alias("value"))))
+                        .alias(f"_c_{f.name}"))
+    return changes.groupBy("key").agg(*aggs)
 
-def merge_changes(snapshot: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
-    """Apply a table's distinct changes to its snapshot.
 
-    Per key, changes apply in (ts, id) order: INSERT and UPDATE set the
-    columns present in the payload (JSON null sets null), creating the row if
-    needed; DELETE removes it.  Only changes after the key's last DELETE can
-    supply values, and columns no later change mentions keep the snapshot's
-    value unless the row was deleted in between.  Everything is one grouped
-    aggregation over the (small) change set, then one join with the snapshot.
+def combine_keys(rows: DataFrame) -> DataFrame:
+    """One row per key from several of :func:`changes_per_key`."""
+    return rows.groupBy("key").agg(*[F.max(c).alias(c) for c in rows.columns if c != "key"])
+
+
+def apply_keys(snapshot: DataFrame, per_key: DataFrame) -> DataFrame:
+    """The snapshot after the changes of ``per_key``.
+
+    A column takes its last value given since the row's last DELETE; without
+    one it keeps the snapshot's value, unless the row was deleted in between.
+    Rows of the snapshot are joined with the (small) changes, and only its ids
+    are looked up for rows that the changes add.
     """
-    columns = [f for f in snapshot.schema.fields if f.name != key]
-    order = F.struct("ts", "id")
-    with_deletes = with_group_values(changes, ["key"], F.max(F.when(F.col("op") == "DELETE", order))
-                                     .alias("_last_delete"))
-    live = with_deletes.filter(F.col("_last_delete").isNull() | (order > F.col("_last_delete")))
-    aggs = [F.max(F.struct("ts", "id", "op")).alias("_last"), F.max(F.col("_last_delete")).alias("_deleted")]
-    for f in columns:
-        path = f"$.{f.name}"
-        present = F.col("op").isin("INSERT", "UPDATE") & F.expr(f"variant_get(v, '{path}')").isNotNull()
-        value = F.expr(f"try_variant_get(v, '{path}', '{_variant_type(f.dataType)}')")
-        aggs.append(F.max(F.when(present, F.struct("ts", "id", value.alias("value")))).alias(f"_c_{f.name}"))
-    per_key = (changes.groupBy("key")
-               .agg(F.max(F.struct("ts", "id", "op")).alias("_last"),
-                    F.max(F.when(F.col("op") == "DELETE", order)).alias("_deleted"))
-               .join(live.groupBy("key").agg(*aggs[2:]), "key", "left"))
-    snap = snapshot.select(F.col(key).alias("key"), *[F.col(f.name).alias(f"_s_{f.name}") for f in columns],
-                           F.lit(True).alias("_in_snapshot"))
-    merged = (per_key.filter(F.col("_last.op") != "DELETE")
-              .join(snap, "key", "left")
-              .select(F.col("key").alias(key), *[
-                  F.when(F.col(f"_c_{f.name}").isNotNull(), F.col(f"_c_{f.name}.value"))
-                  .when(F.col("_deleted").isNull(), F.col(f"_s_{f.name}"))
-                  .cast(f.dataType).alias(f.name) for f in columns]))
-    untouched = snapshot.join(per_key.select(F.col("key").alias(key)), key, "left_anti")
-    return untouched.unionByName(merged).select(*snapshot.columns)
+    columns = [f for f in snapshot.schema.fields if f.name != "id"]
+    left = F.col("_last").isNull() | (F.col("_last.op") != "DELETE")
+
+    def after(f: T.StructField, stored: Column) -> Column:
+        given = F.col(f"_c_{f.name}")
+        return (F.when(given.isNotNull() & (F.col("_deleted").isNull() | (given["at"] > F.col("_deleted"))), given["value"])
+                .when(F.col("_deleted").isNull(), stored).cast(f.dataType).alias(f.name))
+
+    per_key = per_key.withColumnRenamed("key", "id")
+    kept = snapshot.join(per_key, "id", "left").filter(left).select("id", *[after(f, F.col(f.name)) for f in columns])
+    added = (per_key.filter(F.col("_last.op") != "DELETE").join(snapshot.select("id"), "id", "left_anti")
+             .select("id", *[after(f, F.lit(None)) for f in columns]))
+    return kept.unionByName(added).select(*snapshot.columns)
 
 
 def apply_change_log(snapshot: DataFrame, change_log: DataFrame, source_table: str = "transactions") -> DataFrame:
-    return merge_changes(snapshot, distinct_changes(change_log, source_table))
+    """Merge a table's changes into its snapshot.
+
+    Per key, changes apply in (ts, id) order: INSERT and UPDATE set the
+    columns present in the payload (JSON null sets null), creating the row if
+    needed; DELETE removes it.
+    """
+    return apply_keys(snapshot, changes_per_key(distinct_changes(change_log, source_table), snapshot.schema))
 
 
 def derive_change_log(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:

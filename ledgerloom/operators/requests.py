@@ -28,6 +28,7 @@ ROUTES = [
 ]
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+ID_TEXT = r"^[0-9]+\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -50,7 +51,7 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
     parsed = deduped.select("seq", "request_ts", route.alias("route"), "user_id", target.alias("_t"),
                             "body", v.alias("v"), is_object.alias("is_object"))
     return (parsed
-            .withColumn("target_id", F.when(F.col("_t").rlike(r"^[0-9]+\z"), F.expr("try_cast(_t AS BIGINT)")))
+            .withColumn("target_id", F.when(F.col("_t").rlike(ID_TEXT), F.expr("try_cast(_t AS BIGINT)")))
             .withColumn("body_ok", F.col("is_object") | ((F.col("route") == "delete_shift") & F.col("body").isNull()))
             .withColumn("body_keys", F.when(F.col("is_object"), F.sort_array(F.expr("json_object_keys(body)")))
                         .otherwise(F.array().cast("array<string>")))
@@ -156,6 +157,13 @@ def cents(value: Column, precision: int = 12) -> Column:
     return F.round(value, 2).try_cast(f"decimal({precision},2)")
 
 
+def id_of(key: str) -> Column:
+    """An id given as a whole JSON number or a string of digits; null otherwise."""
+    number = number_value(key)
+    return F.coalesce(F.when(number == F.floor(number), number.try_cast("bigint")),
+                      F.when(F.coalesce(string_value(key).rlike(ID_TEXT), F.lit(False)), string_value(key).try_cast("bigint")))
+
+
 def date_of(key: str) -> Column:
     """A 'yyyy-MM-dd' string that names a real date, as a date."""
     s = string_value(key)

@@ -693,40 +693,40 @@ def _stream_state(spark: SparkSession, name: str, state_dir: str | None) -> str:
 
 
 def change_log_stream_apply(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                            feed_dir: str | None = None) -> DataFrame:
+                            feed_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep the ledger current by streaming the change feed (from ``feed_dir``,
     default the tables folder) into it; returns the maintained ledger."""
     t = Tables(spark, tables_dir)
-    feed = file_stream(spark, feed_dir or tables_dir, "change_log")
+    feed = file_stream(spark, feed_dir or tables_dir, "change_log", max_files)
     return ledger_feed.stream_apply_change_log(spark, t.ledger_entries, feed,
                                                _stream_state(spark, "change_log_stream_apply", state_dir))
 
 
 def live_totals_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                       feed_dir: str | None = None) -> DataFrame:
-    feed = file_stream(spark, feed_dir or tables_dir, "change_log")
+                       feed_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    feed = file_stream(spark, feed_dir or tables_dir, "change_log", max_files)
     return live_totals_mod.live_totals(spark, feed, _stream_state(spark, "live_totals_stream", state_dir))
 
 
 def live_budget_usage_stream(spark: SparkSession, tables_dir: str, month: str = "2025-01",
-                             state_dir: str | None = None, feed_dir: str | None = None) -> DataFrame:
+                             state_dir: str | None = None, feed_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    feed = file_stream(spark, feed_dir or tables_dir, "change_log")
+    feed = file_stream(spark, feed_dir or tables_dir, "change_log", max_files)
     return ledger_feed.live_budget_usage(spark, t.ledger_entries, feed, t.budgets, t.categories,
                                          _stream_state(spark, "live_budget_usage_stream", state_dir), month)
 
 
 def request_stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                          feed_dir: str | None = None) -> DataFrame:
-    feed = file_stream(spark, feed_dir or tables_dir, "api_requests")
+                          feed_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    feed = file_stream(spark, feed_dir or tables_dir, "api_requests", max_files)
     return request_ingest.ingest_requests(spark, feed, _stream_state(spark, "request_stream_ingest", state_dir))
 
 
 def shift_punch_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                       feed_dir: str | None = None) -> DataFrame:
+                       feed_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Pair clock-in and clock-out punches of the request stream into shifts."""
     t = Tables(spark, tables_dir)
-    feed = file_stream(spark, feed_dir or tables_dir, "api_requests")
+    feed = file_stream(spark, feed_dir or tables_dir, "api_requests", max_files)
     return punches.punch_stream(spark, feed, t.jobs, t.shifts, _stream_state(spark, "shift_punch_stream", state_dir))
 
 

@@ -1,133 +1,61 @@
-"""Keep the ledger current from the change feed as a stream, and keep live
-budget usage for one month on top of it.
-
-The maintained ledger is the base snapshot plus an overlay holding the
-current row (or a tombstone) of every key the feed has touched.  Each
-micro-batch stores its distinct changes, then recomputes only the keys it
-touched from the base row and *all* stored changes of those keys, so a late
-change lands in its right place, a redelivered one changes nothing, and a
-replayed batch writes the same overlay again.  Work per batch grows with
-the keys it touches, not with the ledger.
+"""Keep application tables current from the change feed as a stream, and keep
+live budget usage for one month on top of them.
+
+The stream holds what the changes of each key come to (see
+``operators.changes.changes_per_key``), in a table split by key.  These rows
+combine in any order, so a late change lands in its right place and a
+redelivered one changes nothing.  A micro-batch reads and rewrites the splits
+that it touches, and never the base tables; those are read once, when the
+result is asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import calendar as cal
-from ledgerloom.operators.changes import distinct_changes, merge_changes
-from ledgerloom.streaming.common import BatchVersions, batch_folder_write, run_until_caught_up
-
-RAW_COLUMNS = ["id", "source_table", "source_id", "op", "payload", "ts"]
-
+from ledgerloom.operators.changes import apply_keys, changes_per_key, combine_keys, distinct_changes
+from ledgerloom.streaming.common import SplitTable, run_until_caught_up
 
-def current_ledger(base: DataFrame, overlay: DataFrame | None) -> DataFrame:
-    """Base rows not touched by the feed, plus the live overlay rows."""
-    if overlay is None:
-        return base
-    untouched = base.join(overlay.select(F.col("_key").alias("id")), "id", "left_anti")
-    return untouched.unionByName(overlay.filter(F.col("_live")).select(*base.columns))
 
-
-def maintain_tables(spark: SparkSession, bases: dict[str, DataFrame], feed: DataFrame, state_dir: str,
-                    on_batch: Callable[[int, DataFrame, DataFrame, DataFrame], None] | None = None,
-                    ) -> dict[str, BatchVersions]:
-    """Run the feed stream until caught up, keeping one overlay per fed table
-    (``bases`` maps a source table name of the feed to its base snapshot);
-    returns the overlay versions per source table.
-
-    ``on_batch(batch_id, keys, before, after)`` sees, for the ledger keys a
-    batch touched, the maintained rows before and after the batch.
-    """
+def maintain_tables(spark: SparkSession, bases: dict[str, DataFrame], feed: DataFrame, state_dir: str) -> dict[str, DataFrame]:
+    """Run the feed stream until caught up; ``bases`` maps a source table name
+    of the feed to its snapshot.  Returns the tables after the feed."""
     root = state_dir.rstrip("/")
-    store = f"{root}/changes"
-    overlays = {source: BatchVersions(spark, f"{root}/overlay_{source}") for source in bases}
-
-    def update(source: str, base: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        fresh = spark.read.parquet(f"{store}/batch={batch_id}").filter(F.col("source_table") == source)
-        keys = fresh.select(F.col("source_id").cast("bigint").alias("_key")).distinct().cache()
-        everything = spark.read.parquet(store).drop("batch").filter(F.col("source_table") == source)
-        touched = everything.join(keys, everything["source_id"].cast("bigint") == keys["_key"], "left_semi")
-        base_rows = base.join(keys.select(F.col("_key").alias("id")), "id", "left_semi")
-        after = merge_changes(base_rows, distinct_changes(touched, source))
-        overlay = overlays[source]
-        prev = overlay.latest_before(batch_id)
-        before = current_ledger(base_rows, prev.join(keys, "_key", "left_semi") if prev is not None else None)
-        new_part = (keys.join(after.withColumn("_key", F.col("id")), "_key", "left")
-                    .withColumn("_live", F.col("id").isNotNull())
-                    .withColumn("id", F.col("_key")))
-        nxt = new_part.select(*base.columns, "_key", "_live")
-        if prev is not None:
-            nxt = prev.join(keys, "_key", "left_anti").unionByName(nxt)
-        overlay.commit(batch_id, nxt)
-        return keys, before, after
+    tables = {source: SplitTable(spark, f"{root}/{source}", ["key"]) for source in bases}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        raw = (batch.filter(F.col("source_table").isin(*bases)).select(*RAW_COLUMNS).dropDuplicates(["id"]))
-        batch_folder_write(raw, store, batch_id)
         for source, base in bases.items():
-            keys, before, after = update(source, base, batch_id)
-            if on_batch is not None and source == "transactions":
-                on_batch(batch_id, keys, before, after)
-            keys.unpersist()
+            tables[source].upsert(batch_id, changes_per_key(distinct_changes(batch, source), base.schema),
+                                  merge=lambda old, new: combine_keys(old.unionByName(new)))
 
     query = (feed.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return overlays
+    held = {source: table.read() for source, table in tables.items()}
+    return {source: base if held[source] is None else apply_keys(base, held[source]) for source, base in bases.items()}
 
 
 def stream_apply_change_log(spark: SparkSession, base: DataFrame, feed: DataFrame, state_dir: str) -> DataFrame:
     """The maintained ledger after the feed has been processed."""
-    overlays = maintain_tables(spark, {"transactions": base}, feed, state_dir)
-    return current_ledger(base, overlays["transactions"].latest())
-
-
-def _month_expenses(rows: DataFrame, start, end) -> DataFrame:
-    return (rows.filter((F.col("type") == "expense") & F.col("category_id").isNotNull()
-                        & (F.col("created_at") >= cal.day_start(start))
-                        & (F.col("created_at") < cal.next_day_start(end)))
-            .groupBy("user_id", "category_id").agg(F.sum("amount").alias("spent")))
+    return maintain_tables(spark, {"transactions": base}, feed, state_dir)["transactions"]
 
 
 def live_budget_usage(spark: SparkSession, base: DataFrame, feed: DataFrame, budgets: DataFrame,
                       categories: DataFrame, state_dir: str, month: str = "2025-01") -> DataFrame:
-    """Budget usage of ``month`` kept current as ledger changes stream in.
-
-    Budgets come from the budgets snapshot with the feed's budget changes
-    applied (budgets for a new month typically arrive through the feed).
-
-    Per (user, category) expense totals of the month are updated with the
-    difference between the touched rows after and before each batch, so a
-    batch costs its own changes, not a rescan of the month.
-    """
+    """Budget usage of ``month`` after the feed's ledger and budget changes
+    (budgets for a new month typically arrive through the feed)."""
     start, end = cal.month_bounds(month)
-    totals = BatchVersions(spark, f"{state_dir.rstrip('/')}/usage_totals")
-
-    def on_batch(batch_id: int, keys: DataFrame, before: DataFrame, after: DataFrame) -> None:
-        prev = totals.latest_before(batch_id)
-        if prev is None:
-            prev = _month_expenses(base, start, end)
-        delta = (_month_expenses(after, start, end)
-                 .unionByName(_month_expenses(before, start, end).withColumn("spent", -F.col("spent"))))
-        nxt = (prev.unionByName(delta).groupBy("user_id", "category_id")
-               .agg(F.sum("spent").cast("decimal(22,2)").alias("spent")))
-        totals.commit(batch_id, nxt)
-
-    overlays = maintain_tables(spark, {"transactions": base, "budgets": budgets}, feed, state_dir, on_batch=on_batch)
-    budgets = current_ledger(budgets, overlays["budgets"].latest())
-    spent = totals.latest()
-    if spent is None:
-        spent = _month_expenses(base, start, end)
+    now = maintain_tables(spark, {"transactions": base, "budgets": budgets}, feed, state_dir)
+    spent = (now["transactions"].filter((F.col("type") == "expense") & F.col("category_id").isNotNull()
+                                        & (F.col("created_at") >= cal.day_start(start)) & (F.col("created_at") < cal.next_day_start(end)))
+             .groupBy("user_id", "category_id").agg(F.sum("amount").alias("spent")))
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
     current = F.coalesce(F.col("spent"), F.lit(0)).cast("decimal(22,2)")
-    return (budgets.filter(F.col("month") == month)
+    return (now["budgets"].filter(F.col("month") == month)
             .join(cats, "category_id", "inner")
             .join(spent, ["user_id", "category_id"], "left")
             .select("id", "user_id", "category_name", F.col("amount").alias("target"),
                     current.alias("current"), (current > F.col("amount")).alias("over")))
-

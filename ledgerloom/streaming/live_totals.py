@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.streaming.common import BatchVersions, prefer_disk_state, run_until_caught_up
+from ledgerloom.streaming.common import SplitTable, prefer_disk_state, run_until_caught_up
 
 
 def inserted_records(feed: DataFrame) -> DataFrame:
@@ -36,19 +36,12 @@ def live_totals(spark: SparkSession, feed: DataFrame, state_dir: str) -> DataFra
     """Run until caught up and return the totals table."""
     prefer_disk_state(spark)
     root = state_dir.rstrip("/")
-    table = BatchVersions(spark, f"{root}/totals")
-    keys = ["user_id", "day"]
-
-    def upsert(updated: DataFrame, batch_id: int) -> None:
-        prev = table.latest_before(batch_id)
-        nxt = updated if prev is None else prev.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
-        table.commit(batch_id, nxt)
-
+    table = SplitTable(spark, f"{root}/totals", ["user_id", "day"])
     query = (daily_totals(inserted_records(feed)).writeStream.outputMode("update")
-             .foreachBatch(upsert).option("checkpointLocation", f"{root}/checkpoint")
+             .foreachBatch(lambda updated, batch_id: table.upsert(batch_id, updated)).option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
-    result = table.latest()
+    result = table.read()
     if result is None:
         result = spark.createDataFrame(
             [], "user_id string, day date, income decimal(22,2), expenses decimal(22,2), inserts bigint")

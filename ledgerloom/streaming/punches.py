@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerloom.operators import requests as rq
-from ledgerloom.streaming.common import BatchVersions, prefer_disk_state, run_until_caught_up
+from ledgerloom.streaming.common import SplitTable, prefer_disk_state, run_until_caught_up
 
 PAIR_SCHEMA = ("user_id string, job_id long, pair_key long, in_seq long, out_seq long, shift_id long, "
                "shift_date date, clock_in string, clock_out string, status string")
@@ -38,10 +38,9 @@ def punch_events(requests: DataFrame, jobs: DataFrame, shifts: DataFrame) -> Dat
     """
     parsed = rq.parse_requests(requests)
     ins = (rq.with_fields(parsed.filter(F.col("route") == "clock_in"), "user_id", "job_id", "shift_date", "clock_in")
-           .withColumn("job_id", F.coalesce(rq.number_value("job_id").try_cast("bigint"),
-                                            rq.string_value("job_id").try_cast("bigint")))
+           .withColumn("job_id", rq.id_of("job_id"))
            .join(jobs.select(F.col("id").alias("job_id"), F.col("user_id").alias("_owner")), "job_id")
-           .filter((F.col("_owner") == F.col("user_id")) & rq.is_object())
+           .filter((F.col("_owner") == F.col("user_id")) & rq.first_failure(*rq.auth_checks()).isNull())
            .select("user_id", "job_id", "seq", F.lit("in").alias("kind"), F.lit(None).cast("long").alias("shift_id"),
                    F.when(rq.blank("shift_date"), rq.request_date()).otherwise(rq.date_of("shift_date"))
                    .alias("shift_date"),
@@ -52,7 +51,7 @@ def punch_events(requests: DataFrame, jobs: DataFrame, shifts: DataFrame) -> Dat
             .join(shifts.select(F.col("id").alias("target_id"), F.col("user_id").alias("_owner"), "job_id",
                                 "shift_date", F.col("clock_out").isNull().alias("was_open"),
                                 F.col("clock_in").alias("since")), "target_id")
-            .filter((F.col("_owner") == F.col("user_id")) & rq.is_object())
+            .filter((F.col("_owner") == F.col("user_id")) & rq.first_failure(*rq.auth_checks()).isNull())
             .select("user_id", "job_id", "seq", F.lit("out").alias("kind"), F.col("target_id").alias("shift_id"),
                     "shift_date",
                     F.when(rq.blank("clock_out"), rq.request_hhmm()).otherwise(rq.time_of("clock_out")).alias("time"),
@@ -100,19 +99,19 @@ def punch_stream(spark: SparkSession, requests: DataFrame, jobs: DataFrame, shif
     """Run until caught up; returns the punch table (one row per pair)."""
     prefer_disk_state(spark)
     root = state_dir.rstrip("/")
-    table = BatchVersions(spark, f"{root}/pairs")
+    table = SplitTable(spark, f"{root}/pairs", ["user_id", "job_id", "pair_key"])
     events = punch_events(requests.dropDuplicates(["seq"]), jobs, shifts)
     pairs = events.groupBy("user_id", "job_id").applyInPandasWithState(
         pair_punches, PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keys = ["user_id", "job_id", "pair_key"]
-        prev = table.latest_before(batch_id)
-        nxt = batch if prev is None else prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        table.commit(batch_id, nxt)
+        # A pair that opens and closes within the batch is given twice; the later row counts.
+        whole = F.struct(F.coalesce("out_seq", F.lit(-1)).alias("latest"), *[c for c in batch.columns if c not in table.keys])
+        newest = batch.groupBy(*table.keys).agg(F.max(whole).alias("p")).select(*table.keys, "p.*").select(*batch.columns)
+        table.upsert(batch_id, newest)
 
     query = (pairs.writeStream.outputMode("append").foreachBatch(upsert)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_until_caught_up(query)
-    result = table.latest()
+    result = table.read()
     return result if result is not None else spark.createDataFrame([], PAIR_SCHEMA)
