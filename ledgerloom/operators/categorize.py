@@ -1,34 +1,42 @@
 """Suggest categories for uncategorised expenses from their descriptions.
 
-A multinomial naive Bayes model over hashed description tokens (Spark ML),
-trained on expense entries whose category belongs to the same user and is
-an expense category; the label is the category's normalised name.
-Descriptions are trimmed and lower-cased first, so case and surrounding
-white space never change a prediction.
+A naive Bayes model over the words and word pairs of descriptions, trained
+on expense entries whose category belongs to the same user and is an expense
+category; the label is the category's normalised name.  The model is two
+tables, of words with their count under each label and of labels, and scoring
+joins them; nothing of it is held by the driver, however many labels
+users type.  Descriptions are trimmed and lower-cased first, so case and
+surrounding white space never change a prediction.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer,
-                                VectorAssembler)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import normalize_name
 
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out for evaluation
+SMOOTHING = 0.5  # added to the count of every word under every label
+
+
+class Model(NamedTuple):
+    """words: word and labels, an array of label and count; labels: label,
+    entries (that have it) and words (in their descriptions)."""
+
+    words: DataFrame
+    labels: DataFrame
 
 
 def labelled_entries(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     cats = categories.filter(F.col("type") == "expense").select(
         F.col("id").alias("category_id"), F.col("user_id").alias("_owner"),
-        normalize_name(F.col("name")).alias("label_name"))
+        normalize_name(F.col("name")).alias("label"))
     return (ledger.filter((F.col("type") == "expense") & (F.length("description") > 0))
             .join(cats, "category_id", "inner").filter(F.col("_owner") == F.col("user_id"))
-            .select("id", normalize_name(F.col("description")).alias("text"), "label_name"))
+            .select("id", normalize_name(F.col("description")).alias("text"), "label"))
 
 
 def entries_to_score(ledger: DataFrame) -> DataFrame:
@@ -41,35 +49,58 @@ def is_holdout(id_col: str = "id"):
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def build_pipeline(num_features: int = 1 << 18) -> Pipeline:
-    tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
-    bigrams = NGram(n=2, inputCol="tokens", outputCol="bigrams")
-    tf_words = HashingTF(inputCol="tokens", outputCol="tf_words", numFeatures=num_features)
-    tf_pairs = HashingTF(inputCol="bigrams", outputCol="tf_pairs", numFeatures=num_features)
-    features = VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="features")
-    labels = StringIndexer(inputCol="label_name", outputCol="label", handleInvalid="keep")
-    model = NaiveBayes(modelType="multinomial", smoothing=0.5)
-    return Pipeline(stages=[tokens, bigrams, tf_words, tf_pairs, features, labels, model])
-
-
-def _readable(model: PipelineModel, scored: DataFrame) -> DataFrame:
-    indexer = next(s for s in model.stages if hasattr(s, "labels"))
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return (to_name.transform(scored)
-            .withColumn("confidence", F.array_max(vector_to_array("probability"))))
-
-
-def train(ledger: DataFrame, categories: DataFrame) -> tuple[PipelineModel, float, DataFrame]:
-    """Fit on four fifths of the labelled entries; returns the model, the
-    held-out accuracy and the held-out predictions."""
-    labelled = labelled_entries(ledger, categories)
-    model = build_pipeline().fit(labelled.filter(~is_holdout()))
-    held = _readable(model, model.transform(labelled.filter(is_holdout())))
-    row = held.agg(F.avg((F.col("predicted") == F.col("label_name")).cast("double"))).first()
-    return model, float(row[0] or 0.0), held
-
-
-def suggest(model: PipelineModel, ledger: DataFrame) -> DataFrame:
-    """Predicted category name and confidence for each uncategorised expense."""
-    scored = model.transform(entries_to_score(ledger).withColumn("label_name", F.lit(None).cast("string")))
-    return _readable(model, scored).select("id", "predicted", "confidence")
+def words_and_pairs(text: Column) -> Column:
+    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    pairs = F.transform(words, lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1)))
+    return F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+
+
+def train(labelled: DataFrame) -> Model:
+    """Count the words of ``labelled`` (text, label) under each label."""
+    texts = labelled.groupBy("label", "text").agg(F.count(F.lit(1)).alias("n"))
+    counts = (texts.select("label", "n", F.explode(words_and_pairs(F.col("text"))).alias("word"))
+              .groupBy("word", "label").agg(F.sum("n").alias("count")))
+    sizes = counts.groupBy("label").agg(F.sum("count").alias("words"))
+    labels = (texts.groupBy("label").agg(F.sum("n").alias("entries")).join(sizes, "label", "left")
+              .select("label", "entries", F.coalesce("words", F.lit(0).cast("bigint")).alias("words")))
+    return Model(counts.groupBy("word").agg(F.collect_list(F.struct("label", "count")).alias("labels")), labels)
+
+
+def predict(model: Model, entries: DataFrame) -> DataFrame:
+    """id, predicted and confidence for ``entries`` (id, text).
+
+    The likeliest of the labels that share a word with the description is
+    taken, equal ones by name, and its confidence is its share among them.  A
+    description without a known word gets the most frequent label.  Equal
+    descriptions are scored once.
+    """
+    entries = entries.withColumn("_text", F.md5("text"))
+    vocabulary = model.words.count()
+    total = model.labels.agg(F.sum("entries")).first()[0] or 0
+    texts = entries.groupBy("_text").agg(F.first("text").alias("text"))
+    known = (texts.select("_text", F.explode(words_and_pairs(F.col("text"))).alias("word")).groupBy("_text", "word")
+             .agg(F.count(F.lit(1)).alias("n")).join(model.words, "word"))
+    seen = known.groupBy("_text").agg(F.sum("n").alias("_seen"))
+    shared = (known.select("_text", "n", F.explode("labels").alias("one"))
+              .groupBy("_text", F.col("one.label").alias("label"))
+              .agg(F.sum(F.col("n") * F.log(F.col("one.count") / SMOOTHING + 1)).alias("_gain")))
+    # Words that a label lacks count as SMOOTHING; those it has gain by their count.
+    # Rounded, as the order of a sum must not decide between equal labels.
+    score = (F.log(F.col("entries") / F.lit(total)) + F.col("_gain")
+             + F.col("_seen") * F.log(F.lit(SMOOTHING) / (F.col("words") + F.lit(SMOOTHING * vocabulary))))
+    scored = shared.join(seen, "_text").join(model.labels, "label").select("_text", "label", F.round(score, 9).alias("score"))
+    top = scored.groupBy("_text").agg(F.max("score").alias("_top"))
+    best = (scored.join(top, "_text").groupBy("_text")
+            .agg(F.min(F.when(F.col("score") == F.col("_top"), F.col("label"))).alias("predicted"),
+                 (1 / F.sum(F.exp(F.col("score") - F.col("_top")))).alias("confidence")))
+    usual = model.labels.agg(F.max_by("label", F.struct("entries", "label")).alias("label"), F.max("entries").alias("entries")).first()
+    return (entries.join(best, "_text", "left")
+            .select("id", F.coalesce("predicted", F.lit(usual["label"])).alias("predicted"),
+                    F.coalesce("confidence", F.lit((usual["entries"] or 0) / max(total, 1))).alias("confidence")))
+
+
+def holdout_accuracy(model: Model, held: DataFrame) -> float:
+    """Share of the entries ``held`` out of training that get their own label."""
+    right = predict(model, held).join(held.select("id", "label"), "id").agg(
+        F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
+    return float(right or 0.0)

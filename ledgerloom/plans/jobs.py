@@ -326,10 +326,12 @@ def auto_categorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     expense with a description."""
     t = Tables(spark, tables_dir)
     out = RunOutput(spark, "auto_categorize")
-    model, accuracy, _ = categorize.train(t.ledger_entries, t.categories)
-    model.write().overwrite().save(out.path("model"))
+    labelled = categorize.labelled_entries(t.ledger_entries, t.categories)
+    model = categorize.train(labelled.filter(~categorize.is_holdout()))
+    model = categorize.Model(*[out.write(f"model/{name}", table) for name, table in model._asdict().items()])
+    accuracy = categorize.holdout_accuracy(model, labelled.filter(categorize.is_holdout()))
     out.write("metrics", spark.createDataFrame([("holdout_accuracy", accuracy)], "metric string, value double"))
-    return out.write("suggestions", categorize.suggest(model, t.ledger_entries))
+    return out.write("suggestions", categorize.predict(model, categorize.entries_to_score(t.ledger_entries)))
 
 
 def expand_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
