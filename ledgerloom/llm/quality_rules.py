@@ -1,8 +1,8 @@
 """Quality rules: measures of single texts, and lines that recur across a host's documents.
 
 Lines that too many distinct documents of one host share (menus, notices) are
-taken out; a document that little is left of is rejected.  All work is done
-by built-in functions.
+taken out; a document that little is left of is rejected, unless it is the
+first to have these lines.  All work is done by built-in functions.
 """
 
 from __future__ import annotations
@@ -15,12 +15,8 @@ A_WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 #: Low bits of a sort key that hold a word's place in its text.
 PLACE_BITS = (1 << 26) - 1
-#: Shared line hashes of all hosts together are broadcast up to this number (8 bytes each).
-BROADCAST_LINES = 500_000
-#: A line with an edited word still begins or ends like the line it was copied from.
-END_CHARS = 40
-#: Near copies have less than this share of their characters in lines of their own.
-COPY_OWN = 0.05
+#: Shared lines of all hosts together are broadcast up to this number (16 bytes each); beyond it, each host is dealt in so many parts.
+BROADCAST_LINES, HOST_PARTS = 250_000, 64
 
 
 def _lines(text: Column) -> Column:
@@ -77,73 +73,69 @@ def _chars(lines: Column) -> Column:
     return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["size"])
 
 
-def _ready_to_join(by_host: DataFrame) -> DataFrame:
-    """``by_host``, worked out once, and broadcast if its arrays ``shared`` are small."""
-    by_host = by_host.checkpoint()
-    small = (by_host.agg(F.sum(F.size("shared"))).first()[0] or 0) <= BROADCAST_LINES
-    return F.broadcast(by_host) if small else by_host
-
-
 def shared_lines(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20) -> DataFrame:
     """Lines found in over ``max_share`` of a host's distinct documents, and in over ``min_documents``.
 
-    ``docs`` has text and source (the host).  Returns host and shared, an
-    array of line hashes; a host has at most its mean number of lines a
-    document, divided by ``max_share``.  Documents whose lines are all equal
-    but for case, digits and outer white space count once.  So do near copies,
-    which are for deduplication to settle: else their own text would look like
-    a menu.  In a near copy, less than ``COPY_OWN`` of the characters are in
-    lines that both begin and end unlike the lines many documents have.  Only
-    groups of over ``max_share`` of a host's documents matter here; these are
-    few, and count as one document together.
+    ``docs`` has doc_id, text and source (the host).  Returns host and shared,
+    an array of line (a hash) and first (the smallest doc_id that has it); a host has
+    at most its mean number of lines a document, divided by ``max_share``.
+    Documents whose lines are all equal but for case, digits and outer white
+    space count once.
     """
-    lines = docs.select(F.coalesce("source", F.lit("")).alias("host"), _lines(F.col("text")).alias("lines"))
-    marked = (lines.select("host", F.transform("lines", lambda line: F.struct(
-        F.length(line).alias("size"), _normalised(line).alias("line"), _normalised(F.substring(line, 1, END_CHARS)).alias("head"),
-        _normalised(F.substring(line, -END_CHARS, END_CHARS)).alias("tail"))).alias("lines"))
-        .withColumn("document", F.xxhash64("lines.line")).checkpoint())
-
-    def common(marked: DataFrame, keys: Column) -> DataFrame:
-        found = (marked.select("host", "document", F.explode(F.array_distinct(keys)).alias("key")).distinct()
-                 .groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") > min_documents))
-        sizes = marked.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents"))
-        return (found.join(sizes, "host").where(F.col("n") > max_share * F.col("documents"))
-                .groupBy("host").agg(F.collect_list("key").alias("shared")))
-
-    ends = _ready_to_join(common(marked, F.concat("lines.head", "lines.tail")))
-    own = F.filter("lines", lambda line: ~F.array_contains("shared", line["head"]) & ~F.array_contains("shared", line["tail"]))
-    near_copy = F.col("shared").isNotNull() & (_chars(own) < COPY_OWN * _chars(F.col("lines")))
-    counted = marked.join(ends, "host", "left").select(
-        "host", "lines", F.when(near_copy, F.lit(0).cast("long")).otherwise(F.col("document")).alias("document"))
-    return common(counted, F.col("lines.line"))
+    lines = docs.select(F.coalesce("source", F.lit("")).alias("host"), "doc_id", F.transform(_lines(F.col("text")), _normalised).alias("lines"))
+    marked = lines.withColumn("document", F.xxhash64("lines"))
+    found = (marked.select("host", "document", "doc_id", F.explode(F.array_distinct("lines")).alias("line"))
+             .groupBy("host", "line", "document").agg(F.min("doc_id").alias("first"))
+             .groupBy("host", "line").agg(F.count("*").alias("n"), F.min("first").alias("first")).where(F.col("n") > min_documents))
+    sizes = marked.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    return (found.join(sizes, "host").where(F.col("n") > max_share * F.col("documents"))
+            .groupBy("host").agg(F.collect_list(F.struct("line", "first")).alias("shared")))
 
 
 def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20, min_left: float = 0.5,
           min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
     """The rows of ``docs`` with their measures, left, own_text, base_failed and kept.
 
-    ``docs`` has text and source; its other columns are kept, unless they are
-    named like a measure, which replaces them.  base_failed: fewer than
+    ``docs`` has doc_id, text and source; its other columns are kept, unless
+    they are named like a measure, which replaces them.  base_failed: fewer than
     ``min_words`` words, or over ``max_repeated`` of them in repeated windows.
     left: the share of characters outside the host's shared lines (1 for an
-    empty text).  own_text: the text without these lines.  kept: not failed, and left is at least ``min_left``.
-    Repeated rows are judged alike; a null source is a host of its own.
+    empty text).  own_text: the text without these lines.  kept: not failed, and
+    left is at least ``min_left``.  Where less is left, lines that no document
+    with a smaller doc_id has count as the document's own, so one of many near
+    copies stays.  Repeated rows are judged alike; a null source is a host of its own.
     """
-    shared = _ready_to_join(shared_lines(docs, max_share, min_documents))
+    shared = shared_lines(docs, max_share, min_documents).checkpoint()
+    small = (shared.agg(F.sum(F.size("shared"))).first()[0] or 0) <= BROADCAST_LINES
+    parts = 1 if small else HOST_PARTS
+    spread = shared.select(F.col("host").alias("_host"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"), "shared")
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "left", "own_text", "base_failed", "kept"]
     own = [name for name in docs.columns if name not in added]
     # A number that no filter can pass: else one on ``kept`` would move below the
     # measures and work them out anew for every word.
-    measured = measure(docs.select(*own, F.coalesce("source", F.lit("")).alias("_host"))).withColumn("_row", F.monotonically_increasing_id())
-    joined = (measured
-              .join(shared.withColumnsRenamed({"host": "_host", "shared": "_shared"}), "_host", "left"))
-    lines = F.transform(_lines(F.col("text")), lambda line: F.struct(
-        F.length(line).alias("size"), F.array_contains("_shared", _normalised(line)).alias("shared")))
-
-    left = F.when(F.col("_shared").isNull() | F.col("text").isNull(), 1.0).otherwise(
-        F.coalesce(F.try_divide(_chars(F.filter(lines, lambda line: ~line["shared"])), _chars(lines)), F.lit(1.0)))
-    own_text = F.when(F.col("_shared").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
-        F.split("text", "\n"), lambda line: ~(line.rlike(A_WORD) & F.array_contains("_shared", _normalised(line)))), "\n"))
+    measured = (measure(docs.select(*own, F.coalesce("source", F.lit("")).alias("_host"))).withColumn("_row", F.monotonically_increasing_id())
+                .withColumn("_part", F.pmod("_row", F.lit(parts)).cast("int")))
+    joined = measured.join(F.broadcast(spread) if small else spread, ["_host", "_part"], "left")
+
+    def hashes(shared: Column) -> Column:
+        return F.transform(shared, lambda one: one["line"])
+
+    found = joined.select(*own, *added[:5], "_row", hashes(F.col("shared")).alias("_shared"), hashes(F.filter(
+        "shared", lambda one: ~one["first"].eqNullSafe(F.col("doc_id")))).alias("_earlier"))
+
+    def share_outside(taken: str) -> Column:
+        lines = F.transform(_lines(F.col("text")), lambda line: F.struct(
+            F.length(line).alias("size"), F.array_contains(taken, _normalised(line)).alias("shared")))
+        return F.when(F.col(taken).isNull() | F.col("text").isNull(), 1.0).otherwise(
+            F.coalesce(F.try_divide(_chars(F.filter(lines, lambda line: ~line["shared"])), _chars(lines)), F.lit(1.0)))
+
+    def without(taken: Column) -> Column:
+        return F.when(F.col("_shared").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
+            F.split("text", "\n"), lambda line: ~(line.rlike(A_WORD) & F.array_contains(taken, _normalised(line)))), "\n"))
+
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (joined.select(*own, *added[:5], left.alias("left"), own_text.alias("own_text"), failed.alias("base_failed"), "_row")
-            .withColumn("kept", ~F.col("base_failed") & (F.col("left") >= min_left) & (F.col("_row") >= 0)).drop("_row"))
+    judged = (found.withColumn("left", share_outside("_shared"))
+              .withColumn("_first", (F.col("left") < min_left) & (share_outside("_earlier") >= min_left)))
+    return (judged.select(*own, *added[:5], "left", without(F.when(F.col("_first"), F.col("_earlier")).otherwise(F.col("_shared"))).alias("own_text"),
+                          failed.alias("base_failed"), "_first", "_row")
+            .withColumn("kept", ~F.col("base_failed") & ((F.col("left") >= min_left) | F.col("_first")) & (F.col("_row") >= 0)).drop("_first", "_row"))

@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerloom.llm import quality_rules
 
 
@@ -72,4 +75,44 @@ def test_the_longest_line_can_be_the_shared_one(spark):
         rows.append((100 + i, "\n".join(map(" ".join, words)), "b"))
     rows += [(200 + i, prose(80), "b") for i in range(60)]
     told = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
-    assert {row.doc_id for row in told if not row.kept} == set(range(60))
+    # Of pages with little but shared lines, and of near copies, the first one stays, whole.
+    assert {row.doc_id for row in told if not row.kept} == {*range(1, 60), *range(101, 160)}
+    texts = {row[0]: row[1] for row in rows}
+    assert all(row.own_text == texts[row.doc_id] for row in told if row.kept)
+
+
+@pytest.mark.parametrize("own_words", [0, 1, 4, 8, 13])
+def test_pages_of_menu_are_rejected_however_little_they_add(spark, own_words):
+    rng = random.Random(own_words)
+
+    def prose(words: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(words))
+
+    menu = [prose(12) for _ in range(8)]
+    rows = [(i, "\n".join([*menu, prose(own_words)]), "a") for i in range(200)] + [(1000 + i, prose(80), "a") for i in range(200)]
+    told = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    kept = {row.doc_id for row in told if row.kept}
+    # Pages without words of their own are copies of each other, which count as one document.
+    assert kept - set(range(200)) == set(range(1000, 1200)) and (kept & set(range(200)) == {0} or own_words == 0)
+
+
+def test_shared_lines_equal_a_plain_count(spark):
+    rng = random.Random(7)
+    lines = [f"Line {word}" for word in "abcdefghijklmnopqrst"]
+    rows = [(i, "\n".join([*rng.choices(lines, rng.choices([1, 30], k=20), k=rng.randrange(1, 6)), rng.choice(["", f"own {i * 7}", "own x" * (i % 9)])]),
+             rng.choice(["a", "b", None])) for i in range(400)]
+    found = quality_rules.shared_lines(spark.createDataFrame(rows + rows[:50], "doc_id long, text string, source string"), 0.1, 5)
+    hosts: dict[str, dict] = {}
+    for doc_id, text, host in rows:
+        kept = tuple(line.strip().lower().translate(str.maketrans("", "", "0123456789")).strip() for line in text.split("\n") if line.strip())
+        documents = hosts.setdefault(host or "", {})
+        documents[kept] = min(doc_id, documents.get(kept, doc_id))
+    want = {}
+    for host, documents in hosts.items():
+        for line in {line for kept in documents for line in kept}:
+            having = [first for kept, first in documents.items() if line in kept]
+            if len(having) > max(5, 0.1 * len(documents)):
+                want[host, line] = min(having)
+    names = {line for _, line in want}
+    hashed = {row[1]: row[0] for row in spark.createDataFrame([(name,) for name in names], "line string").select("line", F.xxhash64("line")).collect()}
+    assert {(row.host, hashed.get(one.line)): one.first for row in found.collect() for one in row.shared} == want
