@@ -7,6 +7,9 @@ the alphabet, and by the correlation of neighbours.  Ordinary identifiers fail
 these tests, but short strings seldom fail any; so for each class of length
 the threshold is set from all documents such that the estimated share of false
 discoveries stays low.  All work is done by built-in functions.
+
+A text is cut into pieces where no string of interest can lie across, so the
+work grows in proportion to the text, however many strings it holds.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 BINS = 20
+#: At least so many characters, up to one that no pattern above has, or a space that isn't next to a colon, an equals sign or a space.
+PIECE_CHARS = 1000
+PIECE = (r"""(?s).{%d}.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<![:=\x20])\x20(?![:=\x20]))|.+""" % PIECE_CHARS)
+SPAN = "struct<start:int,kind:int,end:int>"
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -87,15 +94,29 @@ def _length_class(size: Column) -> Column:
     return F.floor(F.log2(size) * 2).cast("int")
 
 
+def _once(value: Column, use) -> Column:
+    """``use`` of a value that is worked out once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """Add _known, all spans of known form, and _tested, other strings with their randomness."""
-    text = F.coalesce("text", F.lit(""))
-    known = F.concat(*[_matches(text, kind, *rule) for kind, rule in KNOWN.items()])
-    found = docs.select("*", F.array_sort(F.transform(known, lambda span: F.struct(span["start"], span["kind"], span["end"]))).alias("_known"),
-                        _matches(text, "random", CANDIDATE, 0, 20).alias("_other"))
-    apart = F.filter("_other", lambda one: ~F.exists("_known", lambda span: (span["start"] < one["end"]) & (one["start"] < span["end"])))
-    return found.select(*docs.columns, "_known", F.transform(apart, lambda one: F.struct(
-        one["start"], one["kind"], one["end"], randomness(one["value"]).alias("random"))).alias("_tested"))
+    """Add _pieces: text, offset, known (all spans of known form in it) and tested, other strings with their randomness.
+
+    Places are counted from the start of the piece.
+    """
+    def scanned(piece: Column) -> Column:
+        known = F.concat(*[_matches(piece, kind, *rule) for kind, rule in KNOWN.items()])
+        found = F.struct(F.array_sort(F.transform(known, lambda span: F.struct(span["start"], span["kind"], span["end"]))).alias("known"),
+                         _matches(piece, "random", CANDIDATE, 0, 20).alias("other"))
+
+        def tested(found: Column) -> Column:
+            apart = F.filter(found["other"], lambda one: ~F.exists(found["known"], lambda span: (
+                span["start"] < one["end"]) & (one["start"] < span["end"])))
+            return F.struct(piece.alias("text"), found["known"].alias("known"), F.transform(apart, lambda one: F.struct(
+                one["start"], one["kind"], one["end"], randomness(one["value"]).alias("random"))).alias("tested"))
+        return _once(found, tested)
+
+    return docs.withColumn("_pieces", F.transform(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PIECE), F.lit(0)), scanned))
 
 
 def thresholds(tested: DataFrame, max_false: float = 0.1) -> dict[int, float]:
@@ -105,7 +126,7 @@ def thresholds(tested: DataFrame, max_false: float = 0.1) -> dict[int, float]:
     others.  Twice the number above one half therefore estimates the random
     strings of a class; what a threshold accepts beyond their share is false.
     """
-    one = tested.select(F.explode("_tested").alias("one")).select("one.*")
+    one = tested.select(F.explode(F.flatten("_pieces.tested")).alias("one")).select("one.*")
     rows = one.groupBy(_length_class(F.col("end") - F.col("start")).alias("length"),
                        F.least(F.floor(F.col("random") * BINS), F.lit(BINS - 1)).cast("int").alias("bin")).count().collect()
     counts: dict[int, list[int]] = {}
@@ -122,23 +143,39 @@ def thresholds(tested: DataFrame, max_false: float = 0.1) -> dict[int, float]:
     return accepted
 
 
-def scan(docs: DataFrame, max_false: float = 0.1) -> DataFrame:
-    """Add known and spans to the rows of ``docs``: arrays of start, kind and end.
+def scan(docs: DataFrame, max_false: float = 0.1, mark: str = "[secret]") -> DataFrame:
+    """Add known, spans and redacted to the rows of ``docs``.
 
     ``known`` has the spans of known form; ``spans`` also those that look
-    random, outside the known ones.  Both are sorted.  Places count code
-    points, from 0, end exclusive; kind is a place in ``KINDS``.  A null text has no
-    spans.  Columns of these names are replaced; other columns and repeated rows stay.
+    random, outside the known ones.  Both are sorted arrays of start, kind and
+    end.  Places count code points, from 0, end exclusive; kind is a place in
+    ``KINDS``.  ``redacted`` is the text with ``mark`` in place of each span, or
+    of spans that overlap.  A null text has no spans and stays null.  Columns of
+    these names are replaced; other columns and repeated rows stay.
     """
-    docs = docs.drop("known", "spans")
-    tested = candidates(docs)
+    docs = docs.drop("known", "spans", "redacted")
     limits = thresholds(candidates(docs.select("text")), max_false)
-    limit = F.lit(2.0)
     size = lambda one: _length_class(one["end"] - one["start"])
-    chosen = F.filter("_tested", lambda one: one["random"] >= sum(
-        (F.when(size(one) == length, F.lit(least - 2.0)).otherwise(0.0) for length, least in sorted(limits.items())), limit))
-    added = F.transform(chosen, lambda one: F.struct(one["start"], one["kind"], one["end"]))
-    return tested.select(*docs.columns, F.col("_known").alias("known"), F.array_sort(F.concat("_known", added)).alias("spans"))
+
+    def decided(piece: Column) -> Column:
+        chosen = F.filter(piece["tested"], lambda one: one["random"] >= sum(
+            (F.when(size(one) == length, F.lit(least - 2.0)).otherwise(0.0) for length, least in sorted(limits.items())), F.lit(2.0)))
+        spans = F.array_sort(F.concat(piece["known"], F.transform(chosen, lambda one: F.struct(one["start"], one["kind"], one["end"]))))
+        return _once(spans, lambda spans: F.struct(F.length(piece["text"]).alias("size"), piece["known"].alias("known"), spans.alias("spans"),
+                                                   redact(piece["text"], spans, mark).alias("redacted")))
+
+    def whole(done: Column) -> Column:
+        ends = F.aggregate(done, F.array(F.lit(0)), lambda ends, piece: F.concat(ends, F.array(F.element_at(ends, -1) + piece["size"])))
+
+        def placed(name: str, ends: Column) -> Column:
+            return F.flatten(F.transform(done, lambda piece, i: _once(F.get(ends, i), lambda at: F.transform(piece[name], lambda span: F.struct(
+                (span["start"] + at).alias("start"), span["kind"].alias("kind"), (span["end"] + at).alias("end"))))))
+
+        return _once(ends, lambda ends: F.struct(placed("known", ends).alias("known"), placed("spans", ends).alias("spans"),
+                                                 F.array_join(F.transform(done, lambda piece: piece["redacted"]), "").alias("redacted")))
+
+    return (candidates(docs).withColumn("_whole", _once(F.transform("_pieces", decided), whole))
+            .select(*docs.columns, "_whole.known", "_whole.spans", F.when(F.col("text").isNotNull(), F.col("_whole.redacted")).alias("redacted")))
 
 
 def told(spans: Column) -> Column:
@@ -148,8 +185,8 @@ def told(spans: Column) -> Column:
         ":", F.get(names, span["kind"]), span["start"].cast("string"), span["end"].cast("string"))), ",")
 
 
-def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with ``mark`` in place of each span, or of spans that overlap."""
+def redact(text: Column, spans: Column, mark: str) -> Column:
+    """A piece of text with ``mark`` in place of each span, or of spans that overlap."""
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, span: Column) -> Column:
