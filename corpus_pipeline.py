@@ -39,8 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put a mark in place of every secret."""
-    found = secret_scan.scan(docs)
-    return _with_text(found.withColumn("text", secret_scan.redact(F.col("text"), F.col("spans"))), docs.columns)
+    return _with_text(secret_scan.scan(docs).withColumn("text", F.col("redacted")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
