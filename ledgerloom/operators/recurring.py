@@ -18,7 +18,7 @@ CADENCES = {"weekly": (7, 0), "biweekly": (14, 0), "fortnightly": (14, 0),
 # What makes a series: (name, days, months, days it may be off, least number of dates).
 SERIES = [("weekly", 7, 0, 1, 4), ("biweekly", 14, 0, 2, 4), ("monthly", 0, 1, 4, 3), ("quarterly", 0, 3, 5, 3), ("yearly", 0, 12, 7, 3)]
 #: At least this share of a series' dates must be on time, and at most this share may be missing.
-ON_TIME, MISSED = 0.8, 0.25
+ON_TIME, MISSED = 0.85, 0.15
 
 
 def _step(cadence: Column, which: int) -> Column:
