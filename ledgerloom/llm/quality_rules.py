@@ -111,16 +111,14 @@ def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20, min
     spread = shared.select(F.col("host").alias("_host"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"), "shared")
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "left", "own_text", "base_failed", "kept"]
     own = [name for name in docs.columns if name not in added]
-    # A number that no filter can pass: else one on ``kept`` would move below the
-    # measures and work them out anew for every word.
-    measured = (measure(docs.select(*own, F.coalesce("source", F.lit("")).alias("_host"))).withColumn("_row", F.monotonically_increasing_id())
-                .withColumn("_part", F.pmod("_row", F.lit(parts)).cast("int")))
+    measured = (measure(docs.select(*own, F.coalesce("source", F.lit("")).alias("_host")))
+                .withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(parts)).cast("int")))
     joined = measured.join(F.broadcast(spread) if small else spread, ["_host", "_part"], "left")
 
     def hashes(shared: Column) -> Column:
         return F.transform(shared, lambda one: one["line"])
 
-    found = joined.select(*own, *added[:5], "_row", hashes(F.col("shared")).alias("_shared"), hashes(F.filter(
+    found = joined.select(*own, *added[:5], hashes(F.col("shared")).alias("_shared"), hashes(F.filter(
         "shared", lambda one: ~one["first"].eqNullSafe(F.col("doc_id")))).alias("_earlier"))
 
     def share_outside(taken: str) -> Column:
@@ -136,6 +134,8 @@ def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20, min
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     judged = (found.withColumn("left", share_outside("_shared"))
               .withColumn("_first", (F.col("left") < min_left) & (share_outside("_earlier") >= min_left)))
+    # No filter can pass the row numbers: else one on ``kept`` would move down and
+    # work out the measures and shared lines anew for every word and line.
     return (judged.select(*own, *added[:5], "left", without(F.when(F.col("_first"), F.col("_earlier")).otherwise(F.col("_shared"))).alias("own_text"),
-                          failed.alias("base_failed"), "_first", "_row")
+                          failed.alias("base_failed"), "_first", F.monotonically_increasing_id().alias("_row"))
             .withColumn("kept", ~F.col("base_failed") & ((F.col("left") >= min_left) | F.col("_first")) & (F.col("_row") >= 0)).drop("_first", "_row"))
