@@ -14,8 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import (analytics, budgets, categorize, changes, history, integrity, ledger, payroll,
-                                  quality, recurring, warehouse, writes)
+from ledgerloom.operators import (analytics, budgets, categorize, changes, history, integrity, ledger, outlook, payees,
+                                  payroll, quality, recurring, trends, warehouse, writes)
 from ledgerloom.operators import requests as rq
 from ledgerloom.plans import daily
 from ledgerloom.session import checkpoint_root
@@ -739,3 +739,39 @@ def upcoming_recurring(spark: SparkSession, tables_dir: str, as_of=AS_OF, months
 def budget_month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return warehouse.budget_month_close(t.budgets, t.ledger_entries)
+
+
+def balance_outlook(spark: SparkSession, tables_dir: str, as_of=LEDGER_END) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return outlook.balance_outlook(t.users, t.ledger_entries, t.recurring_txns, t.shifts, t.jobs, as_of)
+
+
+def pay_received(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return outlook.pay_received(t.users, t.shifts, t.jobs, t.ledger_entries, t.categories)
+
+
+def payee_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payees.payee_spend(Tables(spark, tables_dir).ledger_entries)
+
+
+def budget_creep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return trends.budget_creep(t.budgets, t.ledger_entries)
+
+
+def signup_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return trends.signup_retention(t.users, t.ledger_entries, t.shifts)
+
+
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the cash-flow mart, then merge the change feed into the ledger
+    and publish the restated months and the corrected mart."""
+    t = Tables(spark, tables_dir)
+    out = RunOutput(spark, "restated_months")
+    published = out.write("published", warehouse.mart_cashflow(t.ledger_entries))
+    merged = changes.apply_change_log(t.ledger_entries, t.change_log, "transactions")
+    restated = out.write("restated", trends.restated_months(published, warehouse.mart_cashflow(merged)))
+    out.write("corrected", trends.corrected_mart(published, restated))
+    return restated
