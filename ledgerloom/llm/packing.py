@@ -3,8 +3,9 @@
 A document's token list, closed by an end id, is cut into pieces whose lengths
 are powers of two: as many of the longest allowed length as fit, then the
 binary digits of the rest.  Each piece is a training sequence of its own, so
-no sequence crosses documents and none needs padding; training batches take
-sequences of one ``length`` at a time.
+no sequence crosses documents and none needs padding.  Sequences of equal
+length lie together in every partition, and so in every file written from it:
+training batches read one length at a time.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def pack(docs: DataFrame, rank_file: bytes, longest: int = 2048, end_id: int = 1
 
     Returns one row per piece: doc_id, start (tokens of the document before
     it), length, ids (little-endian unsigned 32-bit), doc_tokens (with the end
-    id), sequence_id and offset (always 0: a piece fills its sequence).
+    id), sequence_id and offset (always 0: a piece fills its sequence).  In each
+    partition the pieces are bucketed by length, and sequence_id follows them.
 
     A null text counts as empty and gives the end id alone.  Repeated rows are
     packed once each; a null doc_id stays null.  Columns besides doc_id and
@@ -58,9 +60,5 @@ def pack(docs: DataFrame, rank_file: bytes, longest: int = 2048, end_id: int = 1
     return (docs.select(F.col("doc_id").cast("string"), "text")
             .mapInPandas(cut, PIECES)
             .withColumn("doc_id", F.col("doc_id").cast("long"))
+            .sortWithinPartitions("length")
             .select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
-
-
-def write_buckets(packed: DataFrame, path: str) -> None:
-    """Store the sequences in one folder per length, for readers that take equal lengths."""
-    packed.write.partitionBy("length").parquet(path)

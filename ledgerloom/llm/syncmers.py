@@ -15,6 +15,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 RUN = 6
 #: Marks before the first word, smaller than any hash: the first runs are always anchors.
 MARKS = 3
+#: How far a shared anchor may be shifted: a share of the longer fingerprint, and some anchors more.
+PLACE_SHARE, PLACE_LEAST = 0.1, 3
 _SMALLEST = -(1 << 63)
 
 
@@ -44,9 +46,39 @@ def as_text(anchors: Column) -> Column:
     return F.array_join(F.transform(anchors, lambda anchor: F.hex(anchor)), " ")
 
 
+def _in_place(one: Column, other: Column) -> Column:
+    """How many anchors two fingerprints share at the same place.
+
+    A shared anchor's shift is its place in ``other`` less that in ``one``.
+    Text put in at the front shifts all anchors alike, so shifts are held
+    against their median.
+    """
+    def listed(anchors: Column, side: int) -> Column:
+        return F.transform(anchors, lambda anchor, at: F.shiftleft(anchor.cast("long"), 32) + side * (1 << 31) + at)
+
+    def shifts(both: Column) -> Column:
+        # Anchors are distinct within a fingerprint: a shared one has its two places side by side.
+        return F.array_compact(F.zip_with(both, F.slice(both, 2, F.greatest(F.size(both), F.lit(1))), lambda a, b: F.when(
+            F.shiftright(a, 32) == F.shiftright(b, 32), b.bitwiseAND(F.lit((1 << 31) - 1)) - a.bitwiseAND(F.lit((1 << 31) - 1)))))
+
+    def near_median(found: Column) -> Column:
+        return F.size(F.filter(found["shifts"], lambda shift: F.abs(shift - found["median"]) <= found["room"]))
+
+    # Each step binds its value once, for all elements that the next one looks at.
+    both = F.array(F.sort_array(F.concat(listed(one, 0), listed(other, 1))))
+    ordered = F.transform(both, lambda places: F.sort_array(shifts(places)))
+    room = F.floor(F.greatest(F.size(one), F.size(other)) * PLACE_SHARE) + PLACE_LEAST
+    measured = F.transform(ordered, lambda found: F.struct(
+        found.alias("shifts"), F.get(found, F.floor(F.size(found) / 2).cast("int")).alias("median"), room.alias("room")))
+    return F.get(F.transform(measured, near_median), 0)
+
+
 def likeness(one: Column, other: Column) -> Column:
-    """Shared anchors over all anchors of two fingerprints; 1 if neither has any."""
-    shared = F.size(F.array_intersect(one, other))
+    """Anchors that two fingerprints share at the same place, over all their
+    anchors; 1 if neither has any.  The same passages in another order are
+    not alike: a shared anchor counts if it is shifted against the others by
+    no more than ``PLACE_SHARE`` of the longer fingerprint and ``PLACE_LEAST``."""
+    shared = _in_place(one, other)
     return F.coalesce(F.try_divide(shared, F.size(one) + F.size(other) - shared), F.lit(1.0))
 
 

@@ -25,6 +25,25 @@ def test_likeness(spark):
         assert len(row.t.split()) == len(row.a)
 
 
+def test_places_count(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]
+    blocks = [words[at:at + 200] for at in range(0, 2000, 200)]
+    shuffled = [word for at in (7, 2, 9, 4, 0, 5, 8, 1, 6, 3) for word in blocks[at]]
+    added = words[:900] + words[:60][::-1] + words[900:]
+    pairs = [(words, shuffled), (words, added), (words[:40], words), (words, words[1000:])]
+    rows = spark.createDataFrame([(i, " ".join(one), " ".join(other)) for i, (one, other) in enumerate(pairs)], "i int, one string, other string")
+    both = syncmers.with_anchors(syncmers.with_anchors(rows, "one", "a"), "other", "b")
+    found = both.select("i", "a", "b", syncmers.likeness(F.col("a"), F.col("b")).alias("like")).orderBy("i").collect()
+    for row in found:
+        # The same count, anchor by anchor.
+        shifts = sorted(row.b.index(anchor) - at for at, anchor in enumerate(row.a) if anchor in row.b)
+        room = int(max(len(row.a), len(row.b)) * syncmers.PLACE_SHARE) + syncmers.PLACE_LEAST
+        shared = sum(abs(shift - shifts[len(shifts) // 2]) <= room for shift in shifts)
+        assert row.like == shared / (len(row.a) + len(row.b) - shared)
+    assert found[0].like < 0.3 and found[1].like > 0.9 and 0.4 < found[3].like < 0.55
+
+
 def test_next_rows(spark):
     rng = random.Random(1)
     ids = rng.sample(range(-10_000, 10_000), 500)
