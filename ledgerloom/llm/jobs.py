@@ -6,7 +6,7 @@ Parquet file or folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import (byte_bpe, katz, language_id, line_chunks, packing, personal_data, quality_rules, secret_scan,
@@ -18,6 +18,11 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def _count(spans: str, kind: int) -> Column:
+    """How many of the spans are of ``kind``."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def encode_documents(spark: SparkSession, tables_dir: str, rank_path: str | None = None) -> DataFrame:
     """Encode every text, decode the ids, and report digests of both, so that
     a corpus can be compared with another encoder's output without its texts."""
@@ -107,7 +112,6 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of personal data in every document: counts by base rule, and all spans as text."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     found = personal_data.find(docs, personal_data.train(docs)).withColumn("base", F.filter("spans", lambda span: span["base"]))
-    counts = [F.size(F.filter("base", lambda span, i=i: span["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(personal_data.KINDS)]
+    counts = [_count("base", i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.told(F.col("base")), 256).alias("base_sha256"),
                         personal_data.told(F.col("spans")).alias("spans"))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from ledgerloom.llm import jobs
 from ledgerloom.llm import personal_data as pd_
 
 PLAIN = {
@@ -102,6 +103,13 @@ def test_odd_rows(spark):
     assert found[:4] == [[], [], [(0, 0, 6)], [(0, 0, 6)]]
 
 
+def test_job_counts_spans_by_kind(spark, tmp_path):
+    texts = ["4111 1111 1111 1111", "a@b.co and c@d.co", "from 10.0.0.1", "+49 30 1234567, +49 30 7654321, x@y.co", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.find_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.n_email, row.n_ip, row.n_card, row.n_phone) for row in found] == [(0, 0, 1, 0), (2, 0, 0, 0), (0, 1, 0, 0), (1, 0, 0, 2), (0, 0, 0, 0)]
+
+
 @pytest.mark.parametrize("flip", [0.05, 0.2])
 def test_reliabilities_are_recovered(flip):
     chance = random.Random(4)
