@@ -89,8 +89,7 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of secrets in every document: counts by known form, and all spans as text."""
     found = secret_scan.scan(documents(spark, tables_dir).select("doc_id", "text"))
-    counts = [F.size(F.filter("known", lambda span, i=i: span["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(secret_scan.KNOWN)]
+    counts = [_count("known", i).alias(f"n_{kind}") for i, kind in enumerate(secret_scan.KNOWN)]
     return found.select("doc_id", *counts, F.sha2(secret_scan.told(F.col("known")), 256).alias("base_sha256"),
                         secret_scan.told(F.col("spans")).alias("spans"))
 
