@@ -51,25 +51,34 @@ def forecast_backtest(ledger: DataFrame) -> DataFrame:
     """How far ``spend_forecast`` was off in every month of the history, next
     to simply repeating the month before.
 
-    One pass: each monthly total goes to the months that may use it, as the
-    actual amount of its own and as training of the six after it.  So no forecast
-    sees its own month or a later one.
+    The monthly totals of a user and category are read in order, each with the
+    six before it.  From a month with spending on, up to the next one, these are all
+    that a forecast may use, so none sees its own month or a later one.
     """
     spent = _expenses(ledger).filter(F.col("created_at").isNotNull())
     first, last = spent.agg(cal.month_start(F.min("created_at")), cal.month_start(F.max("created_at"))).first()
+    # Months are numbered from the first one.
+    number = F.months_between(cal.month_start("created_at"), F.lit(first)).cast("int")
     monthly = (spent.filter(F.col("category_id").isNotNull())
-               .groupBy("user_id", "category_id", cal.month_start("created_at").alias("_month")).agg(F.sum("amount").alias("y")))
-    ahead = F.col("_ahead")
-    used = (monthly.select("*", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_ahead"))
-            .withColumn("month_start", F.add_months("_month", ahead))
-            .filter(F.col("month_start").between(F.add_months(F.lit(first), 6), F.lit(last))))
-    zero = F.lit(0).cast("decimal(22,2)")
-    fits = (used.groupBy("user_id", "category_id", "month_start")
-            .agg(F.sum(F.when(ahead > 0, (F.lit(3.5).cast("decimal(2,1)") - ahead) * F.col("y"))).alias("sxy"),
-                 F.sum(F.when(ahead > 0, F.col("y"))).alias("sy"),
-                 F.coalesce(F.sum(F.when(ahead == 0, F.col("y"))), zero).alias("actual"),
-                 F.coalesce(F.sum(F.when(ahead == 1, F.col("y"))), zero).alias("previous"))
-            .filter(F.col("sy").isNotNull()))
+               .groupBy("user_id", "category_id", number.alias("_month")).agg(F.sum("amount").alias("y")))
+    along = Window.partitionBy("user_id", "category_id").orderBy("_month")
+    final = F.months_between(F.lit(last), F.lit(first)).cast("int")
+    used = (monthly.select("_month", F.collect_list(F.struct("_month", "y")).over(along.rowsBetween(-6, 0)).alias("_recent"),
+                           F.least(F.col("_month") + 6, F.lead("_month").over(along) - 1, final).alias("_until"))
+            .withColumn("_from", F.greatest("_month", F.lit(6))).filter(F.col("_from") <= F.col("_until"))
+            .select("_recent", F.explode(F.sequence("_from", "_until")).alias("_target")))
+
+    def total(least: int, most: int, weight=lambda ahead: F.lit(1)) -> Column:
+        """Weighted sum of the totals from ``least`` to ``most`` months before the target."""
+        def add(found: Column, one: Column) -> Column:
+            ahead = F.col("_target") - one["_month"]
+            return F.when(ahead.between(least, most), found + weight(ahead) * one["y"]).otherwise(found).cast("decimal(32,3)")
+        return F.aggregate("_recent", F.lit(0).cast("decimal(32,3)"), add)
+
+    fits = (used.filter(F.exists("_recent", lambda one: (F.col("_target") - one["_month"]).between(1, 6)))
+            .select(F.add_months(F.lit(first), F.col("_target")).alias("month_start"),
+                    total(1, 6, lambda ahead: F.lit(3.5).cast("decimal(2,1)") - ahead).alias("sxy"), total(1, 6).alias("sy"),
+                    total(0, 0).cast("decimal(22,2)").alias("actual"), total(1, 1).cast("decimal(22,2)").alias("previous")))
     slope = F.col("sxy").cast("double") / 17.5
     forecast = F.greatest(F.lit(0.0), F.col("sy").cast("double") / 6.0 - slope * 2.5 + slope * 6.0)
     tested = fits.select("month_start", "actual", "previous", forecast.alias("forecast"))

@@ -42,3 +42,12 @@ def test_shift_month_filter_reaches_scan(spark, data_root):
 def test_top_k_limited_before_shuffle(spark, data_root):
     plan = plan_of(jobs.recent_transactions(spark, folder(data_root)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def exchanges(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "Exchange" in line]
+
+
+def test_backtest_shuffles_monthly_totals_only(spark, data_root):
+    plan = plan_of(jobs.forecast_backtest(spark, folder(data_root)))
+    assert not any("user_id" in line and "month_start" in line for line in exchanges(plan))
