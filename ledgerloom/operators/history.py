@@ -20,16 +20,19 @@ def row_versions(snapshot: DataFrame, change_log: DataFrame, source_table: str)
     ended are the table after the whole feed.
 
     Rows that no change names pass by the sort: only the changed ids and their
-    snapshot rows are put in order.
+    snapshot rows are put in order.  Both kinds of rows are told apart by joins over
+    the same rows and columns, so that Spark sends the snapshot only once.
     """
     changes = distinct_changes(change_log, source_table)
     columns = [field for field in snapshot.schema.fields if field.name != "id"]
-    changed = changes.select(F.col("key").alias("id"), F.lit(True).alias("_changed")).distinct()
-    marked = snapshot.join(changed, "id", "left")
+    changed = (change_log.filter(F.col("source_table") == source_table)
+               .select(F.col("source_id").cast("bigint").alias("id")).filter("id is not null").distinct())
+    named = snapshot.filter("id is not null")
     nothing = {"version": F.lit(1), "change_id": F.lit(None).cast("bigint"), "valid_from": F.lit(None).cast("timestamp_ntz"),
                "valid_to": F.lit(None).cast("timestamp_ntz")}
     names = ["id", *nothing, *[field.name for field in columns]]
-    unchanged = marked.filter(F.col("_changed").isNull()).withColumns(nothing).select(*names)
+    unchanged = (named.join(changed, "id", "left_anti").unionByName(snapshot.filter("id is null"))
+                 .withColumns(nothing).select(*names))
 
     def given(field) -> F.Column:
         """The value a change sets, in a struct that is null when the change doesn't name the column."""
@@ -37,7 +40,7 @@ def row_versions(snapshot: DataFrame, change_log: DataFrame, source_table: str)
         value = F.expr(f"try_variant_get(v, '{path}', '{field.dataType.simpleString()}')")
         return F.when(F.expr(f"variant_get(v, '{path}')").isNotNull(), F.struct(value.alias("value")))
 
-    began = marked.filter("_changed").select(
+    began = named.join(changed, "id").select(
         "id", nothing["change_id"].alias("change_id"), nothing["valid_from"].alias("valid_from"), F.lit(False).alias("_ends"),
         *[F.struct(F.col(field.name).alias("value")).alias(field.name) for field in columns])
     later = changes.select(

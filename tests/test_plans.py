@@ -6,7 +6,9 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerloom.operators import history
 from ledgerloom.plans import jobs
+from ledgerloom.sources.tables import Tables
 from tests.helpers import folder
 
 
@@ -51,3 +53,16 @@ def exchanges(plan: str) -> list[str]:
 def test_backtest_shuffles_monthly_totals_only(spark, data_root):
     plan = plan_of(jobs.forecast_backtest(spark, folder(data_root)))
     assert not any("user_id" in line and "month_start" in line for line in exchanges(plan))
+
+
+def test_history_sends_the_ledger_once(spark, data_root):
+    tables = Tables(spark, folder(data_root))
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        versions = history.row_versions(tables.ledger_entries, tables.change_log, "transactions")
+        versions.collect()
+        assert any("Reused" in line and "description" in line for line in exchanges(plan_of(versions)))
+    finally:
+        spark.conf.set(name, before)
