@@ -135,13 +135,17 @@ def find_recurring(ledger: DataFrame, recurring: DataFrame, as_of) -> DataFrame:
     Returns user_id, type, description, category_id and amount of the newest
     entry, cadence, next_due_date (the first after ``as_of``), occurrences,
     missed, on_time (share of dates) and first_date and last_date.  Equal dates
-    count once, so a group holds at most one row per day of the history.
+    count once, so a group holds at most one date per day of the history.
+    Entries are sent to their group once, as its dates and newest entry; most groups
+    have too few dates for any cadence and end there.
     """
     as_of = cal.as_date(as_of)
     keys = ["user_id", "type", "_like"]
     entries = _like_entries(ledger.filter(F.col("transaction_date") <= F.lit(as_of)))
     newest = F.max(F.struct("transaction_date", "id", "description", "category_id", "amount")).alias("_newest")
-    dates = entries.groupBy(*keys, "transaction_date").agg(newest)
+    groups = entries.groupBy(*keys).agg(F.collect_set("transaction_date").alias("_dates"), newest)
+    dates = (groups.filter(F.size("_dates") >= min(least for *_, least in SERIES))
+             .select(*keys, "_newest", F.explode("_dates").alias("transaction_date")))
     days = Window.partitionBy(*keys).orderBy("transaction_date")
     gaps = dates.select(*keys, "_newest", F.col("transaction_date").alias("_on"), F.lag("transaction_date").over(days).alias("_before"),
                         (-F.mode(-F.dayofmonth("transaction_date"), True).over(Window.partitionBy(*keys))).alias("_day"))

@@ -66,3 +66,8 @@ def test_history_sends_the_ledger_once(spark, data_root):
         assert any("Reused" in line and "description" in line for line in exchanges(plan_of(versions)))
     finally:
         spark.conf.set(name, before)
+
+
+def test_recurring_series_are_grouped_in_one_shuffle(spark, data_root):
+    plan = plan_of(jobs.find_recurring(spark, folder(data_root)))
+    assert not any("transaction_date" in line for line in exchanges(plan))
