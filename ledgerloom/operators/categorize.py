@@ -50,9 +50,14 @@ def is_holdout(id_col: str = "id"):
 
 
 def words_and_pairs(text: Column) -> Column:
-    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda word: word != "")
-    pairs = F.transform(words, lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1)))
-    return F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+    split = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda word: word != "")
+
+    def with_pairs(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1)))
+        return F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+
+    # As the variable of a function, the text is split once and not again for every word.
+    return F.transform(F.array(split), with_pairs)[0]
 
 
 def train(labelled: DataFrame) -> Model:
@@ -60,9 +65,7 @@ def train(labelled: DataFrame) -> Model:
     texts = labelled.groupBy("label", "text").agg(F.count(F.lit(1)).alias("n"))
     counts = (texts.select("label", "n", F.explode(words_and_pairs(F.col("text"))).alias("word"))
               .groupBy("word", "label").agg(F.sum("n").alias("count")))
-    sizes = counts.groupBy("label").agg(F.sum("count").alias("words"))
-    labels = (texts.groupBy("label").agg(F.sum("n").alias("entries")).join(sizes, "label", "left")
-              .select("label", "entries", F.coalesce("words", F.lit(0).cast("bigint")).alias("words")))
+    labels = texts.groupBy("label").agg(F.sum("n").alias("entries"), F.sum(F.col("n") * F.size(words_and_pairs(F.col("text")))).alias("words"))
     return Model(counts.groupBy("word").agg(F.collect_list(F.struct("label", "count")).alias("labels")), labels)
 
 
@@ -89,10 +92,11 @@ def predict(model: Model, entries: DataFrame) -> DataFrame:
     score = (F.log(F.col("entries") / F.lit(total)) + F.col("_gain")
              + F.col("_seen") * F.log(F.lit(SMOOTHING) / (F.col("words") + F.lit(SMOOTHING * vocabulary))))
     scored = shared.join(seen, "_text").join(model.labels, "label").select("_text", "label", F.round(score, 9).alias("score"))
-    top = scored.groupBy("_text").agg(F.max("score").alias("_top"))
-    best = (scored.join(top, "_text").groupBy("_text")
-            .agg(F.min(F.when(F.col("score") == F.col("_top"), F.col("label"))).alias("predicted"),
-                 (1 / F.sum(F.exp(F.col("score") - F.col("_top")))).alias("confidence")))
+    best = (scored.groupBy("_text")
+            .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted"), F.max("score").alias("_top"),
+                 F.collect_list("score").alias("_scores"))
+            .select("_text", "predicted", (1 / F.aggregate("_scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("_top"))))
+                    .alias("confidence")))
     usual = model.labels.agg(F.max_by("label", F.struct("entries", "label")).alias("label"), F.max("entries").alias("entries")).first()
     return (entries.join(best, "_text", "left")
             .select("id", F.coalesce("predicted", F.lit(usual["label"])).alias("predicted"),

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.text import strip_ws
 from ledgerloom.operators import categorize
 from ledgerloom.sources.schemas import SCHEMAS
 
@@ -52,3 +55,18 @@ def test_without_training(spark):
     entries = spark.createDataFrame([(1, "bus")], "id long, text string")
     assert [tuple(row) for row in categorize.predict(model, entries).collect()] == [(1, None, 0.0)]
     assert categorize.entries_to_score(spark.createDataFrame([], SCHEMAS["ledger_entries"])).isEmpty()
+
+
+def test_long_descriptions_are_split_once(spark):
+    texts = spark.createDataFrame([("word " * 20_000,)], "text string")
+    began = time.monotonic()
+    assert texts.select(F.size(categorize.words_and_pairs(F.col("text")))).first()[0] == 39_999
+    assert time.monotonic() - began < 8
+
+
+def test_white_space_is_trimmed_from_edges_only(spark):
+    spaces = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+    every = spark.createDataFrame([(chr(i),) for i in range(1, 0x3100)], "c string")
+    trimmed = every.filter(strip_ws(F.concat("c", F.lit("a b"), "c")) == "a b").collect()
+    assert {row.c for row in trimmed} == set(spaces)
+    assert spark.createDataFrame([(spaces,)], "c string").select(strip_ws(F.col("c"))).first()[0] == ""
