@@ -70,11 +70,14 @@ def test_pieces_are_powers_of_two_and_rebuild_the_documents(spark, ranks):
     assert all(row.length & (row.length - 1) == 0 and row.length <= 64 and row.offset == 0 for row in rows)
     assert len({row.sequence_id for row in rows}) == len(rows)
     bpe = byte_bpe.shared_bpe(ranks)
-    built, current = [], []
-    for row in rows:
-        current.extend(np.frombuffer(row.ids, "<u4").tolist())
-        if row.start + row.length == row.doc_tokens:
-            built.append(current)
-            current = []
-    assert sorted(built) == sorted([*bpe.encode(text).tolist(), 1] for text in texts)
+    # Pieces lie by length, so each document's are told by their places in it.
+    expected = []
+    for i, text in enumerate(texts):
+        ids, start = [*bpe.encode(text).tolist(), 1], 0
+        while start < len(ids):
+            length = min(64, 1 << (len(ids) - start).bit_length() - 1)
+            expected.append((i // 2 if i else -1, len(ids), start, ids[start:start + length]))
+            start += length
+    assert sorted(expected) == sorted((-1 if row.doc_id is None else row.doc_id, row.doc_tokens, row.start, np.frombuffer(row.ids, "<u4").tolist())
+                                      for row in rows)
     assert packing.pack(docs.limit(0), ranks).count() == 0
