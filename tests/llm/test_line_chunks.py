@@ -57,3 +57,21 @@ def test_passages_of_few_short_lines_are_removed_whole(spark):
             rows.append((doc_id, "\n".join(before + passage + after)))
     out = line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {row.doc_id: row.text.split("\n") for row in out} == own
+
+
+def test_only_equal_text_is_removed(spark):
+    rng = random.Random(10)
+
+    def words(number: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(number))
+
+    # With digests of one byte, most of these different texts seem to be repeated.
+    different = spark.createDataFrame([(i, f"{words(40)}\n{words(40)}") for i in range(300)], "doc_id long, text string")
+    assert line_chunks.remove_repeated_chunks(different, digest_bytes=1).where("removed_chars > 0").isEmpty()
+
+    # These differ in a line of blanks alone, which stands nowhere else.
+    one, two = words(28), words(28)
+    spaced = spark.createDataFrame([(1, f"{one}\n\n{two}"), (2, f"{one}\n   \n{two}"), (3, f"{one}\n   \n{two}\n\U0001f600 own")],
+                                   "doc_id long, text string")
+    left = {row.doc_id: row.text for row in line_chunks.remove_repeated_chunks(spaced).collect()}
+    assert left == {1: f"{one}\n\n{two}", 2: f"{one}\n   \n{two}", 3: "\U0001f600 own"}
