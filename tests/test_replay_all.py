@@ -139,3 +139,13 @@ def test_repeated_registrations_take_few_rounds(spark):
     made = writes.find_creations(spark.createDataFrame(asks, "seq long, uid string, email string"))
     assert {tuple(row) for row in made.select("uid", "email", "seq").collect()} == {
         ("a", "a@example.test", 0), ("c", "c@example.test", 3001), ("d", "d@example.test", 3003)}
+
+
+def test_checks_run_once_per_route(spark):
+    small = fixture_small.tables(spark)
+    feed = made_up_feed(random.Random(2), 20, {"categories": lambda seq: [1], "jobs": lambda seq: [1]})
+    parsed = rq.parse_requests(spark.createDataFrame([tuple(request.values()) for request in feed], SCHEMA))
+    made = [*writes.record_transactions(parsed, small["categories"], 9, 9, 100), *writes.upsert_budgets(parsed, small["budgets"], small["categories"], 9, 100),
+            *writes.patch_jobs(parsed, small["jobs"]), *writes.replay_shifts(parsed, small["jobs"], small["shifts"], 9, 100)]
+    # Bodies are read by the checks alone; what follows from their outcomes doesn't read them again.
+    assert not [rows for rows in made if "_amount_t" in (plan := rows._jdf.queryExecution().optimizedPlan().toString()) or "_user_id_t" in plan]
