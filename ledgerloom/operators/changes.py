@@ -13,14 +13,18 @@ from ledgerloom.sources.schemas import SCHEMAS
 FEED_TABLES = {"transactions": "ledger_entries", "shifts": "shifts", "budgets": "budgets", "jobs": "jobs"}
 
 
-def distinct_changes(change_log: DataFrame, source_table: str) -> DataFrame:
-    """One row per change id of one source table (redeliveries are identical rows)."""
+def changes_of(change_log: DataFrame, source_table: str) -> DataFrame:
+    """The changes of one source table with their parsed payload, as often as they were delivered."""
     return (change_log.filter(F.col("source_table") == source_table)
-            .dropDuplicates(["id"])
             .select("id", F.col("source_id").cast("bigint").alias("key"), "op", "ts",
                     F.expr("try_parse_json(payload)").alias("v")))
 
 
+def distinct_changes(change_log: DataFrame, source_table: str) -> DataFrame:
+    """One row per change id of one source table (redeliveries are identical rows)."""
+    return changes_of(change_log.filter(F.col("source_table") == source_table).dropDuplicates(["id"]), source_table)
+
+
 def changes_per_key(changes: DataFrame, schema: T.StructType) -> DataFrame:
     """What a table's changes come to, one row per key.
 
@@ -76,7 +80,7 @@ def apply_change_log(snapshot: DataFrame, change_log: DataFrame, source_table: s
     columns present in the payload (JSON null sets null), creating the row if
     needed; DELETE removes it.
     """
-    return apply_keys(snapshot, changes_per_key(distinct_changes(change_log, source_table), snapshot.schema))
+    return apply_keys(snapshot, changes_per_key(changes_of(change_log, source_table), snapshot.schema))
 
 
 def derive_change_log(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:

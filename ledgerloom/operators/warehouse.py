@@ -117,7 +117,8 @@ def mart_monthly_spend(ledger: DataFrame, categories: DataFrame) -> DataFrame:
             .groupBy("user_id", cal.month_start("created_at").alias("month_start"), "category_id")
             .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("entries")))
     known = _known_category(categories).select("category_id", "category_name", "_known")
-    spend = (left_join_known(sums, known, "category_id")
+    # Shuffled once for both the sums and the total of the user's month.
+    spend = (left_join_known(sums, known, "category_id").repartition("user_id", "month_start")
              .groupBy("user_id", "month_start", F.when(F.col("_known"), F.col("category_id")).alias("category_id"),
                       "category_name")
              .agg(F.sum("amount").cast("decimal(22,2)").alias("amount"), F.sum("entries").alias("entries")))
@@ -137,15 +138,16 @@ def _monthly_flows(ledger: DataFrame) -> DataFrame:
 def mart_cashflow(ledger: DataFrame) -> DataFrame:
     """Monthly income, expenses, net and running balance per user, every
     month from the first to the last with entries (empty months as zeros)."""
-    flows = _monthly_flows(ledger)
-    months = (flows.groupBy("user_id").agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
-              .select("user_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")))
-                      .alias("month_start")))
+    following = F.lead("month_start").over(Window.partitionBy("user_id").orderBy("month_start"))
+    # Each month also stands for the empty ones up to the next, which takes no join.
+    until = F.coalesce(F.add_months(following, -1), F.col("month_start"))
+    flows = _monthly_flows(ledger).withColumn("_until", until).select(
+        "*", F.explode(F.sequence("month_start", "_until", F.expr("INTERVAL 1 MONTH"))).alias("_month"))
+    own = F.col("_month") == F.col("month_start")
     zero = F.lit(0).cast("decimal(22,2)")
-    filled = (months.join(flows, ["user_id", "month_start"], "left")
-              .select("user_id", "month_start", F.coalesce("income", zero).alias("income"),
-                      F.coalesce("expenses", zero).alias("expenses"),
-                      F.coalesce("entries", F.lit(0).cast("bigint")).alias("entries")))
+    filled = flows.select("user_id", F.col("_month").alias("month_start"), F.when(own, F.col("income")).otherwise(zero).alias("income"),
+                          F.when(own, F.col("expenses")).otherwise(zero).alias("expenses"),
+                          F.when(own, F.col("entries")).otherwise(F.lit(0).cast("bigint")).alias("entries"))
     upto = Window.partitionBy("user_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     net = (F.col("income") - F.col("expenses"))
     return filled.select("user_id", "month_start", "income", "expenses", net.alias("net"),
@@ -161,16 +163,22 @@ def mart_pay_cycle(ledger: DataFrame, as_of) -> DataFrame:
     per_cycle = (seen.groupBy("user_id", cal.half_month_start(F.to_date("created_at")).alias("start_date"))
                  .agg(F.sum(F.when(F.col("type") == INCOME, F.col("amount")).otherwise(F.lit(0))).alias("inc"),
                       F.sum(F.when(F.col("type") == EXPENSE, F.col("amount")).otherwise(F.lit(0))).alias("exp")))
-    months = (per_cycle.groupBy("user_id").agg(F.trunc(F.min("start_date"), "month").alias("lo"))
-              .select("user_id", F.explode(F.sequence("lo", F.lit(as_of.replace(day=1)),
-                                                      F.expr("INTERVAL 1 MONTH"))).alias("m")))
-    cycles = (months.select("user_id", F.explode(F.array(F.col("m"), F.date_add("m", 15))).alias("start_date"))
-              .withColumn("end_date", cal.half_month_end(F.col("start_date")))
+    along = Window.partitionBy("user_id").orderBy("start_date")
+    # Each cycle also stands for the empty ones up to the next, the first one for its whole month; this takes no join.
+    spans = per_cycle.select("*", F.lead("start_date").over(along).alias("_next"),
+                             F.when(F.lag("start_date").over(along).isNull(), F.trunc("start_date", "month"))
+                             .otherwise(F.col("start_date")).alias("_from"))
+    months = F.sequence(F.trunc("_from", "month"), F.coalesce(F.trunc("_next", "month"), F.lit(as_of.replace(day=1))), F.expr("INTERVAL 1 MONTH"))
+    cycles = (spans.select("*", F.explode(months).alias("_m"))
+              .select("*", F.explode(F.array(F.col("_m"), F.date_add("_m", 15))).alias("_start"))
+              .filter((F.col("_start") >= F.col("_from")) & (F.col("_next").isNull() | (F.col("_start") < F.col("_next"))))
+              .select("user_id", F.col("_start").alias("start_date"), cal.half_month_end(F.col("_start")).alias("end_date"),
+                      *[F.when(F.col("_start") == F.col("start_date"), F.col(name)).alias(name) for name in ("inc", "exp")])
               .filter(F.col("end_date") <= F.lit(as_of)))
     zero = F.lit(0).cast("decimal(22,2)")
     upto = Window.partitionBy("user_id").orderBy("start_date").rowsBetween(Window.unboundedPreceding, 0)
     savings = F.col("income_amount") - F.col("expenses")
-    return (cycles.join(per_cycle, ["user_id", "start_date"], "left")
+    return (cycles
             .select("user_id", "start_date", "end_date",
                     cal.cycle_label(F.col("start_date"), F.col("end_date")).alias("cycle_label"),
                     F.coalesce("inc", zero).alias("income_amount"), F.coalesce("exp", zero).alias("expenses"))

@@ -50,7 +50,11 @@ def run(t: Tables, root: str, run_date) -> DataFrame:
     out = RunOutput(spark, "daily_refresh", new_version(_sets(root, run_date)))
     raw = {name: out.write(f"raw/{name}", getattr(t, name)) for name in APP_TABLES}
     for source, name in changes.FEED_TABLES.items():
-        raw[name] = out.write(f"current/{name}", changes.apply_change_log(raw[name], t.change_log, source))
+        current = changes.apply_change_log(raw[name], t.change_log, source)
+        if name == "ledger_entries":
+            # With a user's entries side by side, the marts add most of them up before they shuffle anything.
+            current = current.hint("rebalance", F.col("user_id")).sortWithinPartitions("user_id")
+        raw[name] = out.write(f"current/{name}", current)
 
     built = {}
     for name, source, (good, bad) in (

@@ -45,3 +45,16 @@ def test_one_set_per_date(spark, data_root, tmp_path, monkeypatch):
 
     assert {tuple(row) for row in jobs.daily_refresh(spark, tables, DATE, root).collect()} == first
     assert daily.published_set(spark, root, DATE) > old
+
+
+def test_marts_fill_empty_periods_without_joins(spark):
+    ledger = spark.createDataFrame(
+        [("u", dt.datetime(2024, 1, 20), "income", 9), ("u", dt.datetime(2024, 3, 2), "expense", 4), ("v", dt.datetime(2024, 2, 1), "expense", 1)],
+        "user_id string, created_at timestamp_ntz, type string, amount int").withColumn("amount", F.col("amount").cast("decimal(12,2)"))
+    months = warehouse.mart_cashflow(ledger)
+    cycles = warehouse.mart_pay_cycle(ledger, dt.date(2024, 3, 20))
+    assert sorted((r.user_id, r.month_start.month, int(r.cumulative_net), r.entries) for r in months.collect()) == [
+        ("u", 1, 9, 1), ("u", 2, 9, 0), ("u", 3, 5, 1), ("v", 2, -1, 1)]
+    assert sorted((r.user_id, r.start_date.month, r.start_date.day, int(r.cumulative_savings)) for r in cycles.collect()) == [
+        ("u", 1, 1, 0), ("u", 1, 16, 9), ("u", 2, 1, 9), ("u", 2, 16, 9), ("u", 3, 1, 5), ("v", 2, 1, -1), ("v", 2, 16, -1), ("v", 3, 1, -1)]
+    assert not [rows for rows in (months, cycles) if "Join" in rows._jdf.queryExecution().optimizedPlan().toString()]
